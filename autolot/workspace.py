@@ -63,8 +63,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by ``write_text``; None when absent."""
     if not path_exists(spark, path):
         return None
-    lines = spark.sparkContext.textFile(path).collect()
-    return "\n".join(lines)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 __all__ = ["work_root", "new_run_dir", "path_exists", "write_text", "read_text"]
