@@ -75,6 +75,13 @@ COUNT_CATEGORY_COLUMNS = ("seats", "doors")
 # values in the training rows, NULL counting as one.
 MAX_CATEGORY_CARDINALITY = 30
 
+# The category columns the price model encodes with this data's roles.
+CATEGORY_COLUMNS = ("brand", "origin", "type_car", "gear", "color", "seats", "doors", "transmission")
+
+# Numeric feature columns and the full numeric block after power features.
+NUMERIC_COLUMNS = ("year", "kilometers")
+SCALED_COLUMNS = ("year", "kilometers", "kilometers_exp_2", "year_exp_2", "kilometers_exp_3", "year_exp_3")
+
 # Constant that fills missing category values at fit and at scoring.
 UNKNOWN_CATEGORY = "Unknown"
 
