@@ -88,13 +88,18 @@ def floor_counts(df: DataFrame, cols: Iterable[str] = ("seats", "doors")) -> Dat
     return df.withColumns({c: floored_count(F.col(c)) for c in cols})
 
 
+def sentinel_nulled(df: DataFrame, token: str = presets.SENTINEL, skip: Sequence[str] = ()) -> list[Column]:
+    """Every column of ``df``; string ones with ``token`` turned into NULL (``skip`` left as is)."""
+    return [
+        F.nullif(F.col(f.name), F.lit(token)).alias(f.name)
+        if isinstance(f.dataType, StringType) and f.name not in skip else F.col(f.name)
+        for f in df.schema.fields
+    ]
+
+
 def nullify_sentinel(df: DataFrame, token: str = presets.SENTINEL) -> DataFrame:
     """In every string column, a value exactly equal to ``token`` becomes NULL."""
-    return df.select(*[
-        F.nullif(F.col(f.name), F.lit(token)).alias(f.name) if isinstance(f.dataType, StringType)
-        else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    return df.select(*sentinel_nulled(df, token))
 
 
 def dedupe_by_key(df: DataFrame, key: str = "id", latest: str = "updated_at",
@@ -127,15 +132,17 @@ def dedupe_by_key(df: DataFrame, key: str = "id", latest: str = "updated_at",
 
 
 def clean_record_columns(raw: DataFrame, fmt: str = presets.PUBLISHED_DATE_FORMAT,
-                         districts: Sequence[str] = presets.HANOI_DISTRICTS) -> DataFrame:
+                         districts: Sequence[str] = presets.HANOI_DISTRICTS, keep: Sequence[str] = ()) -> DataFrame:
     """The per-row cleaning steps, in one projection; 21 columns in, 22 out.
 
     Ids to digits, mileage to a number, dates to timestamps, district from
     the raw address, year and price cast, seat and door counts floored;
     then every string column equal to the placeholder becomes NULL.
+    ``keep`` columns (a request key, say) pass through first, untouched.
     """
     c = F.col
     typed = raw.select(
+        *keep,
         normalized_id(c("id")).alias("id"),
         c("href"),
         c("price").try_cast("bigint").alias("price"),
@@ -152,7 +159,7 @@ def clean_record_columns(raw: DataFrame, fmt: str = presets.PUBLISHED_DATE_FORMA
         iso_timestamp(c("deleted_at")).alias("deleted_at"),
         gazetteer_match(c("address"), districts).alias("district"),
     )
-    return nullify_sentinel(typed).select(*WAREHOUSE_COLUMNS)
+    return typed.select(*sentinel_nulled(typed, skip=keep)).select(*keep, *WAREHOUSE_COLUMNS)
 
 
 def clean_listings(raw: DataFrame, fmt: str = presets.PUBLISHED_DATE_FORMAT,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolot.functions.text import format_thousands
+from autolot.presets import HANOI_DISTRICTS
 from autolot.operators import clean, prepare
 from autolot.plans.tables import listing_state
 from autolot.schemas import TRAINING_COLUMNS
@@ -148,3 +149,102 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     write_training_sets(training_rows(spark, data_dir), out)
     return read_table(spark, out).select(*TRAINING_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the queries above
+# return; the tests compare each query with its statement.
+
+def _district_case(col: str) -> str:
+    whens = " ".join(
+        f"WHEN contains(lower({col}), lower('{d}')) THEN '{d}'" for d in HANOI_DISTRICTS)
+    return f"CASE {whens} END"
+
+
+# Per-row cleaning of listing_state into typed warehouse columns.
+TYPED_LISTINGS_SQL = f"""
+SELECT regexp_replace(id, '[^0-9]', '', 'g') AS id,
+       NULLIF(href, '-') AS href,
+       TRY_CAST(price AS BIGINT) AS price,
+       NULLIF(brand, '-') AS brand, NULLIF(name_car, '-') AS name_car,
+       TRY_CAST(year AS INTEGER) AS year, NULLIF(status, '-') AS status,
+       TRY_CAST(regexp_replace(kilometers, '[^0-9]', '', 'g') AS BIGINT) AS kilometers,
+       NULLIF(origin, '-') AS origin, NULLIF(type_car, '-') AS type_car, NULLIF(gear, '-') AS gear,
+       NULLIF(engine, '-') AS engine, NULLIF(color, '-') AS color, NULLIF(interior_color, '-') AS interior_color,
+       TRY_CAST(floor(TRY_CAST(seats AS DOUBLE)) AS INTEGER) AS seats,
+       TRY_CAST(floor(TRY_CAST(doors AS DOUBLE)) AS INTEGER) AS doors,
+       NULLIF(transmission, '-') AS transmission, NULLIF(address, '-') AS address,
+       CASE WHEN regexp_full_match(published_date, '[0-9]{{1,2}}/[0-9]{{2}}/[0-9]{{4}}')
+            THEN try_strptime(published_date, '%d/%m/%Y') END AS published_date,
+       TRY_CAST(updated_at AS TIMESTAMP) AS updated_at,
+       TRY_CAST(deleted_at AS TIMESTAMP) AS deleted_at,
+       NULLIF({_district_case('address')}, '-') AS district
+FROM listing_state
+"""
+
+_WAREHOUSE_COLS = ("id, href, price, brand, name_car, year, status, kilometers, origin, type_car, gear, engine, "
+                   "color, interior_color, seats, doors, transmission, address, published_date, updated_at, "
+                   "deleted_at, district")
+_TIE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _WAREHOUSE_COLS.split(", ")[1:])
+
+# The warehouse: one row per cleaned id, latest updated_at, then smallest href.
+WAREHOUSE_SQL = f"""
+SELECT {_WAREHOUSE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, href ASC NULLS LAST,
+                               {_TIE_ORDER}) AS _rn
+  FROM ({TYPED_LISTINGS_SQL}) typed) ranked
+WHERE _rn = 1
+"""
+
+# Labelled train/test rows of the warehouse.
+TRAINING_ROWS_SQL = f"""
+SELECT id, price, brand, name_car, year, kilometers, origin, type_car, gear, engine, color, interior_color,
+       CAST(seats AS VARCHAR) AS seats, CAST(doors AS VARCHAR) AS doors, transmission,
+       CASE WHEN ('0x' || substr(md5('38:' || id), 1, 8))::UBIGINT % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT * REPLACE (CASE WHEN seats = 0 THEN 4 ELSE seats END AS seats,
+                        CASE WHEN doors = 0 THEN 4 ELSE doors END AS doors)
+      FROM ({WAREHOUSE_SQL}) wh) d
+WHERE price < 100000000000 AND kilometers < 500000 AND year >= 2010 AND seats <= 7 AND price IS NOT NULL
+"""
+
+REFERENCE_SQL = {
+    "normalize_id": "SELECT id AS raw_id, href, regexp_replace(id, '[^0-9]', '', 'g') AS id FROM listing_state",
+    "parse_mileage": """SELECT id, href, kilometers AS kilometers_raw,
+        TRY_CAST(regexp_replace(kilometers, '[^0-9]', '', 'g') AS BIGINT) AS kilometers FROM listing_state""",
+    "parse_published_date": """SELECT id, href, published_date AS published_raw,
+        CASE WHEN regexp_full_match(published_date, '[0-9]{1,2}/[0-9]{2}/[0-9]{4}')
+             THEN try_strptime(published_date, '%d/%m/%Y') END AS published_date FROM listing_state""",
+    "parse_timestamps": """SELECT id, href, TRY_CAST(updated_at AS TIMESTAMP) AS updated_at,
+        TRY_CAST(deleted_at AS TIMESTAMP) AS deleted_at FROM listing_state""",
+    "match_district": f"SELECT id, href, address, {_district_case('address')} AS district FROM listing_state",
+    "safe_cast": "SELECT id, href, TRY_CAST(year AS INTEGER) AS year, TRY_CAST(price AS BIGINT) AS price FROM listing_state",
+    "floor_counts": """SELECT id, href, TRY_CAST(floor(TRY_CAST(seats AS DOUBLE)) AS INTEGER) AS seats,
+        TRY_CAST(floor(TRY_CAST(doors AS DOUBLE)) AS INTEGER) AS doors FROM listing_state""",
+    "nullify_sentinel": "SELECT " + ", ".join(
+        f"NULLIF({c}, '-') AS {c}" if c not in ("price", "year", "seats", "doors") else c
+        for c in ("id", "href", "price", "brand", "name_car", "year", "status", "kilometers", "origin", "type_car",
+                  "gear", "engine", "color", "interior_color", "seats", "doors", "transmission", "address",
+                  "published_date", "updated_at", "deleted_at")) + " FROM listing_state",
+    "dedupe_listings": """SELECT id, href, updated_at, copies FROM (
+        SELECT regexp_replace(id, '[^0-9]', '', 'g') AS id, href, TRY_CAST(updated_at AS TIMESTAMP) AS updated_at,
+               count(*) OVER (PARTITION BY regexp_replace(id, '[^0-9]', '', 'g')) AS copies,
+               row_number() OVER (PARTITION BY regexp_replace(id, '[^0-9]', '', 'g')
+                                  ORDER BY TRY_CAST(updated_at AS TIMESTAMP) DESC NULLS LAST, href ASC NULLS LAST) AS rn
+        FROM listing_state) WHERE rn = 1""",
+    "clean_warehouse": WAREHOUSE_SQL,
+    "live_listings_by_district": f"""SELECT district, count(*) AS listings, avg(CAST(price AS DOUBLE)) AS avg_price
+        FROM ({WAREHOUSE_SQL}) wh WHERE deleted_at IS NULL GROUP BY district""",
+    "format_price": "SELECT id, href, price, format('{:,}', price) AS price_text FROM listing_state",
+    "default_zeros": f"""SELECT id, CASE WHEN seats = 0 THEN 4 ELSE seats END AS seats,
+        CASE WHEN doors = 0 THEN 4 ELSE doors END AS doors FROM ({WAREHOUSE_SQL}) wh""",
+    "filter_outliers": f"""SELECT id, price, kilometers, year, seats FROM (
+        SELECT id, price, kilometers, year, CASE WHEN seats = 0 THEN 4 ELSE seats END AS seats FROM ({WAREHOUSE_SQL}) wh)
+        WHERE price < 100000000000 AND kilometers < 500000 AND year >= 2010 AND seats <= 7""",
+    "train_test_split": f"""SELECT id, CASE WHEN ('0x' || substr(md5('38:' || id), 1, 8))::UBIGINT % 100 < 80
+        THEN 'train' ELSE 'test' END AS split FROM ({WAREHOUSE_SQL}) wh""",
+    "drop_non_features": f"""SELECT id, price, brand, name_car, year, kilometers, origin, type_car, gear, engine, color,
+        interior_color, seats, doors, transmission FROM ({WAREHOUSE_SQL}) wh""",
+    "cast_to_category": f"""SELECT id, CAST(seats AS VARCHAR) AS seats, CAST(doors AS VARCHAR) AS doors
+        FROM ({WAREHOUSE_SQL}) wh""",
+    "prepare_training_set": TRAINING_ROWS_SQL,
+}

@@ -107,3 +107,19 @@ def write_report(df: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a JSON Lines report with its declared schema."""
     return spark.read.schema(schema).json(path)
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts for ``path``.
+
+    A folder is used as is.  A single file becomes a one-file glob, since
+    file stream sources list a directory (a bare file path has none).
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
