@@ -58,3 +58,51 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     versions, metrics, aliases = _history(spark, data_dir)
     return promote(spark, versions, metrics, aliases, new_run_dir(spark, "promotion")) \
         .select("family", "alias", F.col("version").cast("int").alias("version"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LATEST = """SELECT run_id, metric, value FROM (
+    SELECT run_id, metric, value,
+           row_number() OVER (PARTITION BY run_id, metric ORDER BY logged_at DESC, value DESC) AS rn
+    FROM run_metrics) WHERE rn = 1"""
+_ALL = ("eval_mae", "eval_r2", "eval_rmse", "eval_mse", "eval_mape", "eval_accuracy_within_5_percent",
+        "eval_accuracy_within_10_percent")
+_WIDE = ("SELECT run_id, " + ", ".join(f"max(CASE WHEN metric = '{m}' THEN value END) AS {m}" for m in _ALL)
+         + f" FROM ({_LATEST}) GROUP BY run_id")
+_CANDIDATES = f"""SELECT family, version, run_id, eval_mae, eval_r2 FROM (
+    SELECT v.family, v.version, v.run_id, w.eval_mae, w.eval_r2,
+           row_number() OVER (PARTITION BY v.family ORDER BY w.eval_mae, v.version) AS rn
+    FROM model_versions v JOIN ({_WIDE}) w USING (run_id)
+    JOIN (SELECT v2.family, max(CAST(v2.created_at AS DATE)) AS d FROM model_versions v2
+          JOIN ({_WIDE}) w2 USING (run_id) WHERE w2.eval_mae IS NOT NULL GROUP BY v2.family) last
+      ON last.family = v.family AND CAST(v.created_at AS DATE) = last.d
+    WHERE w.eval_mae IS NOT NULL) WHERE rn = 1"""
+_DECISION = f"""SELECT c.family, c.version AS candidate_version, i.incumbent_version,
+    CASE WHEN i.incumbent_version IS NULL THEN true
+         ELSE coalesce(c.eval_mae < i.eval_mae AND c.eval_r2 > i.eval_r2, false) END AS promote
+    FROM ({_CANDIDATES}) c LEFT JOIN (
+        SELECT a.family, a.version AS incumbent_version, w.eval_mae, w.eval_r2 FROM model_aliases a
+        LEFT JOIN model_versions v ON v.family = a.family AND v.version = a.version
+        LEFT JOIN ({_WIDE}) w ON w.run_id = v.run_id WHERE a.alias = 'Production') i USING (family)"""
+
+REFERENCE_SQL = {
+    "version_metrics": f"""SELECT v.family, v.version, v.model_name, v.run_id, CAST(v.created_at AS TIMESTAMP) AS created_at,
+        w.eval_mae, w.eval_r2, w.eval_mape, coalesce(l.logged, 0) AS logged
+        FROM model_versions v LEFT JOIN ({_WIDE}) w USING (run_id)
+        LEFT JOIN (SELECT run_id, count(DISTINCT metric) AS logged FROM run_metrics GROUP BY run_id) l USING (run_id)""",
+    "metrics_by_alias": f"""SELECT a.family, a.alias, a.version, v.run_id, {', '.join('w.' + m for m in _ALL)}
+        FROM model_aliases a LEFT JOIN model_versions v ON v.family = a.family AND v.version = a.version
+        LEFT JOIN ({_WIDE}) w ON w.run_id = v.run_id""",
+    "resolve_versions": """SELECT v.family, 'run' AS kind, r.run_id AS ref, v.version
+        FROM (SELECT run_id FROM run_metrics UNION SELECT run_id FROM model_versions) r
+        LEFT JOIN model_versions v USING (run_id)
+        UNION ALL
+        SELECT f.family, 'alias' AS kind, a.name AS ref, m.version
+        FROM (SELECT DISTINCT family FROM model_versions) f CROSS JOIN (VALUES ('Production'), ('Staging')) a(name)
+        LEFT JOIN model_aliases m ON m.family = f.family AND m.alias = a.name""",
+    "promotion_decision": _DECISION,
+    "promote_model": f"""SELECT a.family, a.alias, a.version FROM model_aliases a LEFT JOIN ({_DECISION}) d USING (family)
+        WHERE d.family IS NULL OR (a.alias <> 'Staging' AND NOT (a.alias = 'Production' AND d.promote))
+        UNION ALL SELECT family, 'Production', candidate_version FROM ({_DECISION}) WHERE promote""",
+}

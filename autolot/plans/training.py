@@ -322,3 +322,72 @@ def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return (cand.join(decision.select("family", "incumbent_version", "promote"), "family", "left")
             .join(prod, "family", "left"))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _training_sql() -> str:
+    from autolot.plans.cleaning import TRAINING_ROWS_SQL
+    return TRAINING_ROWS_SQL
+
+
+_T = _training_sql()
+_IMPUTED = f"""SELECT t.* REPLACE (coalesce(t.year, CAST(trunc(m.my) AS INTEGER)) AS year,
+                                 coalesce(t.kilometers, CAST(trunc(m.mk) AS BIGINT)) AS kilometers)
+    FROM ({_T}) t CROSS JOIN (SELECT avg(year) AS my, avg(kilometers) AS mk FROM ({_T}) WHERE split = 'train') m"""
+_POWERED = f"""SELECT *, pow(CAST(kilometers AS DOUBLE), 2) AS kilometers_exp_2, pow(CAST(year AS DOUBLE), 2) AS year_exp_2,
+    pow(CAST(kilometers AS DOUBLE), 3) AS kilometers_exp_3, pow(CAST(year AS DOUBLE), 3) AS year_exp_3
+    FROM ({_IMPUTED})"""
+
+
+def _scaled_sql(kind: str) -> str:
+    stats = ", ".join(f"avg({c}) AS {c}_mean, stddev_samp({c}) AS {c}_sd, min({c}) AS {c}_min, max({c}) AS {c}_max, "
+                      f"max(abs({c})) AS {c}_abs" for c in SCALED)
+    if kind == "standard":
+        expr = "CASE WHEN s.{c}_sd = 0 THEN 0.0 ELSE (p.{c} - s.{c}_mean) / s.{c}_sd END"
+    elif kind == "minmax":
+        expr = "CASE WHEN s.{c}_max = s.{c}_min THEN 0.5 ELSE (p.{c} - s.{c}_min) / (s.{c}_max - s.{c}_min) END"
+    else:
+        expr = "CASE WHEN s.{c}_abs = 0 THEN 0.0 ELSE p.{c} / s.{c}_abs END"
+    cols = ", ".join(f"CAST({expr.format(c=c)} AS DOUBLE) AS {c}" for c in SCALED)
+    return (f"SELECT p.id, {cols} FROM ({_POWERED}) p CROSS JOIN "
+            f"(SELECT {stats} FROM ({_POWERED}) WHERE split = 'train') s")
+
+
+def _labels_sql() -> str:
+    ranked = " UNION ALL ".join(
+        f"SELECT '{c}' AS col, v, row_number() OVER (ORDER BY n DESC, v ASC) - 1 AS idx, count(*) OVER () AS width "
+        f"FROM (SELECT {c} AS v, count(*) AS n FROM ({_T}) WHERE split = 'train' AND {c} IS NOT NULL GROUP BY {c})"
+        for c in CATS)
+    return ranked
+
+
+_LABELS = _labels_sql()
+_WIDTHS = f"SELECT col, max(width) AS width FROM ({_LABELS}) GROUP BY col"
+_TEXT_TRAINING = ("brand", "name_car", "origin", "type_car", "gear", "engine", "color", "interior_color",
+                  "seats", "doors", "transmission")
+
+REFERENCE_SQL = {
+    "impute_numeric": f"SELECT id, split, year, kilometers FROM ({_IMPUTED})",
+    "fill_categories": "SELECT id, split, " + ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in CATS)
+                       + f" FROM ({_T})",
+    "power_features": f"SELECT id, kilometers_exp_2, year_exp_2, kilometers_exp_3, year_exp_3 FROM ({_POWERED})",
+    "scale_standard": _scaled_sql("standard"),
+    "scale_minmax": _scaled_sql("minmax"),
+    "scale_maxabs": _scaled_sql("maxabs"),
+    "encode_labels": "SELECT t.id, " + ", ".join(
+        f"CAST(coalesce(l_{c}.idx, (SELECT width FROM ({_WIDTHS}) WHERE col = '{c}'), 0) AS DOUBLE) AS {c}_index"
+        for c in CATS) + f" FROM ({_T}) t " + " ".join(
+        f"LEFT JOIN (SELECT v, idx FROM ({_LABELS}) WHERE col = '{c}') l_{c} ON l_{c}.v = t.{c}" for c in CATS),
+    "encode_one_hot": " UNION ALL ".join(
+        f"""SELECT t.id, '{c}' AS feature, CAST(coalesce((SELECT width FROM ({_WIDTHS}) WHERE col = '{c}'), 0) AS INTEGER) AS width,
+            CAST(l.idx AS INTEGER) AS hot FROM ({_T}) t
+            LEFT JOIN (SELECT v, idx FROM ({_LABELS}) WHERE col = '{c}') l ON l.v = t.{c}""" for c in CATS),
+    "infer_column_roles": " UNION ALL ".join(
+        [f"SELECT '{c}' AS column, 'numeric' AS role, CAST(NULL AS BIGINT) AS distinct_values" for c in ("year", "kilometers")]
+        + [f"""SELECT '{c}' AS column,
+               CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) <= 30
+                    THEN 'category' ELSE 'excluded' END AS role,
+               count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_values
+               FROM ({_T}) WHERE split = 'train'""" for c in _TEXT_TRAINING]),
+}
