@@ -44,13 +44,13 @@ def r2_expr(label: str = "price", prediction: str = "prediction") -> Column:
 def mape_expr(label: str = "price", prediction: str = "prediction") -> Column:
     """100 x mean |e / y| over rows with y != 0 (NULL when none)."""
     y = F.col(label).cast("double")
-    return F.lit(100.0) * F.avg(F.when(y != 0, F.abs(_e(label, prediction) / y)))
+    return F.lit(100.0) * F.avg(F.when(y != 0, F.abs(F.try_divide(_e(label, prediction), y))))
 
 
 def within_expr(tolerance: float, label: str = "price", prediction: str = "prediction") -> Column:
     """Fraction of rows with |e| / |y| <= tolerance; y = 0 is a miss."""
     y = F.col(label).cast("double")
-    hit = (y != 0) & (F.abs(_e(label, prediction)) / F.abs(y) <= tolerance)
+    hit = (y != 0) & (F.try_divide(F.abs(_e(label, prediction)), F.abs(y)) <= tolerance)
     return F.avg(F.when(hit, 1.0).otherwise(0.0))
 
 
@@ -164,7 +164,7 @@ def compare_predictions(preds: DataFrame, key: str = "id", model_col: str = "mod
                     F.avg(e * e).alias(f"{i}_{j}_{who}_mse"),
                     F.sqrt(F.avg(e * e)).alias(f"{i}_{j}_{who}_rmse"),
                     F.avg(F.abs(e)).alias(f"{i}_{j}_{who}_mae"),
-                    (F.lit(100.0) * F.avg(F.when(yy != 0, F.abs(e / yy)))).alias(f"{i}_{j}_{who}_mape"),
+                    (F.lit(100.0) * F.avg(F.when(yy != 0, F.abs(F.try_divide(e, yy))))).alias(f"{i}_{j}_{who}_mape"),
                     (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop(yy))).alias(f"{i}_{j}_{who}_r2"),
                 ]
             pairs.append((i, j, inc, ch))

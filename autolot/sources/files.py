@@ -67,17 +67,21 @@ def read_state(spark: SparkSession, path: str, schema: StructType = LISTING_SCHE
 def read_raw(spark: SparkSession, path: str, schema: StructType = LISTING_SCHEMA) -> DataFrame:
     """Load raw listings from headed CSV (multi-line, quoted) with declared types.
 
-    Every field is read as text and cast: a missing number is NULL, never
-    NaN or 0, and '2019.0' reads as 2019.
+    Columns are matched by header name, so their order in the file does
+    not matter and absent ones are NULL.  Every field is read as text and
+    cast: a missing number is NULL, never NaN or 0, and '2019.0' reads as
+    2019.
     """
-    text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
     raw = (
-        spark.read.schema(text_schema)
-        .option("header", True).option("multiLine", True)
-        .option("escape", '"').option("mode", "PERMISSIVE")
+        spark.read.option("header", True).option("multiLine", True)
+        .option("escape", '"').option("inferSchema", False).option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return raw.select(*[_typed_from_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    have = set(raw.columns)
+    return raw.select(*[
+        (_typed_from_text(F.col(f.name), f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def records_to_table(df: DataFrame, json_col: str, schema: StructType, keep=()) -> DataFrame:
