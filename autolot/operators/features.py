@@ -92,21 +92,19 @@ def column_roles(train: DataFrame, label: str = "price", max_card: int = presets
 
 
 def approx_column_cardinality(train: DataFrame, exclude: Sequence[str] = ("id", "split"),
-                              rsd: float = 0.01) -> DataFrame:
+                              rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of each text column's distinct non-NULL values, and whether it has NULLs.
 
-    One aggregation pass for all columns; the sketches merge across
-    partitions, so no value is shuffled.
+    The text columns are unpivoted to (column, value) pairs and aggregated
+    per column, so each group carries one sketch; partial sketches merge
+    across partitions and no value is shuffled.
     """
     cols = [f.name for f in train.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
-    aggs = []
-    for c in cols:
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"{c}__n"))
-        aggs.append((F.count_if(F.col(c).isNull()) > 0).alias(f"{c}__null"))
-    row = train.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__n").cast("bigint").alias("approx_distinct"),
-                                 F.col(f"{c}__null").alias("has_null")) for c in cols])
-    return row.select(F.explode(entries).alias("e")).select("e.*")
+    long = train.select(*cols).unpivot([], cols, "column", "value")
+    return long.groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+        (F.count_if(F.col("value").isNull()) > 0).alias("has_null"),
+    )
 
 
 # ------------------------------------------------------------------ stages

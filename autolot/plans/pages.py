@@ -84,3 +84,69 @@ def extract_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 16 detail fields of each stored detail page."""
     return extract.extract_details(_detail(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the page reports, written against the site template.
+
+_CARDS = """list_concat(
+    regexp_extract_all(html, '(?s)<li\\b[^>]*?\\sclass="car-item row1"[^>]*>(.*?)</li\\s*>', 1),
+    regexp_extract_all(html, '(?s)<li\\b[^>]*?\\sclass="car-item row2"[^>]*>(.*?)</li\\s*>', 1))"""
+_A_ATTRS = "regexp_extract(c, '(?s)^\\s*<a\\b([^>]*)>', 1)"
+_HAS_HREF = f"regexp_matches({_A_ATTRS}, '(?:^|\\s)href=\"')"
+_HREF = f"regexp_extract({_A_ATTRS}, '(?:^|\\s)href=\"([^\"]*)\"', 1)"
+_B_ATTRS = ("regexp_extract(regexp_extract(c, '(?s)<div\\b[^>]*?\\sclass=\"cb3\"[^>]*>(.*?)</div\\s*>', 1), "
+            "'(?s)<b\\b([^>]*)>', 1)")
+_HAS_PRICE = f"regexp_matches({_B_ATTRS}, '(?:^|\\s)content=\"')"
+_PRICE = f"TRY_CAST(regexp_extract({_B_ATTRS}, '(?:^|\\s)content=\"([^\"]*)\"', 1) AS BIGINT)"
+_CB5 = "regexp_extract(c, '(?s)<div\\b[^>]*?\\sclass=\"cb5\"[^>]*>(.*?)</div\\s*>', 1)"
+_HAS_CODE = f"regexp_matches({_CB5}, '(?s)<span\\b[^>]*?\\sclass=\"car_code\"[^>]*>')"
+_CODE = f"regexp_extract({_CB5}, '(?s)<span\\b[^>]*?\\sclass=\"car_code\"[^>]*>([^<]*)</span', 1)"
+_BASE = "'https://otocu.example.test/'"
+_LINKS = f"list_transform(list_filter({_CARDS}, lambda c: {_HAS_HREF}), lambda c: {_BASE} || {_HREF})"
+_PRICES = f"list_transform(list_filter({_CARDS}, lambda c: {_HAS_PRICE}), lambda c: {_PRICE})"
+_CODES = f"list_transform(list_filter({_CARDS}, lambda c: {_HAS_CODE}), lambda c: {_CODE})"
+_NAV = ("regexp_extract(regexp_extract(html, '(?s)<div\\b[^>]*?\\sid=\"s-list-car\"[^>]*>(.*)', 1), "
+        "'(?s)<div\\b[^>]*>((?:\\s*<span\\b[^>]*>[^<]*</span\\s*>)+)\\s*</div\\s*>', 1)")
+_SPAN8 = f"regexp_extract_all({_NAV}, '(?s)<span\\b([^>]*)>', 1)[8]"
+_LAST = (f"TRY_CAST(NULLIF(regexp_replace(regexp_extract({_SPAN8}, '(?:^|\\s)url=\"([^\"]*)\"', 1), "
+         "'[^0-9]', '', 'g'), '') AS INTEGER)")
+_OK = "SELECT DISTINCT url, fetched_at, html FROM detail_pages WHERE http_status = 200"
+_NAMES = ("regexp_extract_all(array_to_string(regexp_extract_all(html, "
+          "'(?s)<span\\b[^>]*?\\sitemprop=\"name\"[^>]*>(.*?)</span\\s*>', 1), ''), "
+          "'(?s)<strong\\b[^>]*>([^<]+)</strong\\s*>', 1)")
+_NOTES_TEXT = ("trim(regexp_extract(regexp_extract(html, '(?s)<div\\b[^>]*?\\sclass=\"notes\"[^>]*>(.*?)</div\\s*>', 1), "
+               "'^([^<]*)', 1))")
+_ADDRESS_NODE = ("list_filter(string_split(regexp_replace(regexp_extract(html, "
+                 "'(?s)<div\\b[^>]*?\\sclass=\"contact-txt\"[^>]*>(.*?)</div\\s*>', 1), "
+                 "'(?s)<b>.*?</b>|<br>', chr(1), 'g'), chr(1)), lambda t: contains(t, 'Địa chỉ:'))[1]")
+_TS = "CAST(fetched_at AS TIMESTAMP)"
+
+REFERENCE_SQL = {
+    "extract_card_links": f"SELECT url, crawl_date, page_no, {_TS} AS fetched_at, {_LINKS} AS links FROM search_pages",
+    "extract_card_prices": f"SELECT url, crawl_date, page_no, {_TS} AS fetched_at, {_PRICES} AS prices FROM search_pages",
+    "extract_card_ids": f"SELECT url, crawl_date, page_no, {_TS} AS fetched_at, {_CODES} AS codes FROM search_pages",
+    "extract_last_page": f"SELECT url, crawl_date, page_no, {_TS} AS fetched_at, {_LAST} AS last_page FROM search_pages",
+    "extract_snapshot": f"""SELECT crawl_date, section, page_no, {_CODE} AS id,
+        CASE WHEN {_HAS_HREF} THEN {_BASE} || {_HREF} END AS href,
+        CASE WHEN {_HAS_PRICE} THEN {_PRICE} END AS price, strftime(crawl_date, '%Y-%m-%d') AS updated_at
+        FROM (SELECT crawl_date, section, page_no, unnest({_CARDS}) AS c
+              FROM (SELECT DISTINCT ON (url, crawl_date) * FROM search_pages)) WHERE {_HAS_CODE}""",
+    "page_frontier": f"""SELECT section, crawl_date, p AS page_no,
+        'https://otocu.example.test' || section || '/page,' || p AS url
+        FROM (SELECT section, crawl_date, coalesce(max({_LAST}), 1) AS n FROM search_pages WHERE page_no = 1
+              GROUP BY section, crawl_date), range(1, n + 1) r(p)""",
+    "cut_at_empty_page": f"""WITH pages AS (
+            SELECT DISTINCT section, crawl_date, page_no, url,
+                   len({_LINKS}) = 0 OR len({_PRICES}) = 0 OR len({_CODES}) = 0 AS empty FROM search_pages),
+        cuts AS (SELECT section, crawl_date, min(CASE WHEN empty THEN page_no END) AS cut FROM pages
+                 GROUP BY section, crawl_date)
+        SELECT p.section, p.crawl_date, p.page_no, p.url FROM pages p JOIN cuts USING (section, crawl_date)
+        WHERE cut IS NULL OR p.page_no < cut""",
+    "extract_brand_model": f"""SELECT url, {_TS} AS fetched_at, {_NAMES}[1] AS brand, {_NAMES}[2] AS name_car
+        FROM ({_OK})""",
+    "extract_published_date": f"""SELECT url, {_TS} AS fetched_at,
+        NULLIF(regexp_extract({_NOTES_TEXT}, '[0-9]+/[0-9]+/[0-9]+', 0), '') AS published_date FROM ({_OK})""",
+    "extract_address": f"""SELECT url, {_TS} AS fetched_at,
+        coalesce(replace(trim({_ADDRESS_NODE}), 'Địa chỉ: ', ''), '') AS address FROM ({_OK})""",
+}

@@ -104,3 +104,13 @@ def test_saved_pipeline_scores_like_before_and_row_alone_like_in_batch(spark, fi
     one_id = next(iter(before))
     alone = models.score_batch(whole, test.filter(F.col("id") == one_id)).first()["prediction"]
     assert alone == before[one_id]
+
+
+def test_cardinality_estimate_within_five_percent_of_exact(spark):
+    rows = [(f"v{i % 3000}", f"w{i % 40}" if i % 7 else None, "same") for i in range(20000)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = {r["column"]: r for r in features.approx_column_cardinality(df).collect()}
+    exact = {"a": 3000, "b": 40, "c": 1}
+    for col, n in exact.items():
+        assert abs(got[col]["approx_distinct"] - n) <= 0.05 * n
+    assert (got["a"]["has_null"], got["b"]["has_null"]) == (False, True)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from autolot.plans import cleaning, registry, snapshots, training
+from autolot.plans import cleaning, pages, registry, snapshots, training
 from autolot.plans.oracle import reference_sql
 from tests.compare import assert_same
 
 QUERIES = {
     **{n: getattr(cleaning, n) for n in cleaning.REFERENCE_SQL},
+    **{n: getattr(pages, n) for n in getattr(pages, "REFERENCE_SQL", {})},
     **{n: getattr(snapshots, n) for n in getattr(snapshots, "REFERENCE_SQL", {})},
     **{n: getattr(registry, n) for n in getattr(registry, "REFERENCE_SQL", {})},
     **{n: getattr(training, n) for n in getattr(training, "REFERENCE_SQL", {})},
