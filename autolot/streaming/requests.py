@@ -14,7 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from autolot.operators import requests
-from autolot.plans.scoring import resolve_model, score_requests, trained_candidate
+from autolot.plans.scoring import resolve_model, score_raw_listings, trained_candidate
+from autolot.plans.tables import table
 from autolot.sources.files import read_table, stream_source_path, table_path, write_table
 from autolot.workspace import new_run_dir
 
@@ -25,7 +26,7 @@ def score_stream(spark: SparkSession, source: DataFrame, model: PipelineModel, r
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, rejected = requests.parse_request_bodies(batch, key)
         write_table(rejected, f"{root}/quarantine/batch_id={batch_id}")
-        write_table(score_requests(model, valid, key), f"{root}/answers/batch_id={batch_id}")
+        write_table(score_raw_listings(model, valid, key), f"{root}/answers/batch_id={batch_id}")
 
     trigger = trigger or {"availableNow": True}
     return (source.dropDuplicates([key]).writeStream.foreachBatch(apply)
@@ -43,7 +44,9 @@ def score_requests_stream(spark: SparkSession, data_dir: str, model_ref: str | N
     """Price the stored requests as a stream with the trained candidate model."""
     root = new_run_dir(spark, "request_stream")
     runs, candidate = trained_candidate(spark, data_dir, f"{root}/training")
-    model = PipelineModel.load(resolve_model(spark, runs, model_ref or candidate))
+    history = read_table(spark, f"{root}/training/model_versions")
+    model = PipelineModel.load(resolve_model(spark, history, model_ref or candidate,
+                                             table(spark, data_dir, "model_aliases")))
     path = table_path(data_dir, "price_requests")
     schema = spark.read.parquet(path).schema
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger) \
