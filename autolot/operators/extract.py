@@ -190,13 +190,21 @@ def spec_values(html: Column) -> Column:
     return F.transform(values, strip)
 
 
-def spec_pairs(html: Column) -> Column:
-    """(label, value) pairs by position; the shorter list bounds them; a repeated label keeps its last value."""
-    labels, values = spec_labels(html), spec_values(html)
-    n = F.least(F.size(labels), F.size(values))
-    zipped = F.slice(F.arrays_zip(labels.alias("label"), values.alias("value")), 1, n)
-    return F.filter(zipped, lambda p, i: ~F.exists(
-        F.slice(zipped, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda q: q["label"] == p["label"]))
+def with_spec_pairs(pages: DataFrame, html: str = "html", out: str = "pairs") -> DataFrame:
+    """Add (label, value) pairs by position; the shorter list bounds them; a repeated label keeps its last value.
+
+    The label and value lists are computed once per page in their own
+    projection; the pairing then refers to them as columns, so the page
+    is not scanned again inside the array lambdas.
+    """
+    lists = pages.withColumns({"_labels": spec_labels(F.col(html)), "_values": spec_values(F.col(html))})
+    zipped = lists.withColumn("_n", F.least(F.size("_labels"), F.size("_values"))).withColumn(
+        "_zipped", F.slice(F.arrays_zip(F.col("_labels").alias("label"), F.col("_values").alias("value")), 1, F.col("_n")))
+    def later(i: Column) -> Column:
+        return F.slice(F.col("_zipped"), i + 2, F.greatest(F.col("_n") - i - 1, F.lit(0)))
+
+    kept = F.filter(F.col("_zipped"), lambda p, i: ~F.exists(later(i), lambda q: q["label"] == p["label"]))
+    return zipped.withColumn(out, kept).drop("_labels", "_values", "_n", "_zipped")
 
 
 def spec_value(pairs: Column, label: str) -> Column:
@@ -238,7 +246,7 @@ def ok_pages(pages: DataFrame, status: int = 200) -> DataFrame:
 
 def extract_spec_pairs(pages: DataFrame) -> DataFrame:
     """One row per successful page and distinct spec label, with its value."""
-    pairs = ok_pages(pages).select("url", "fetched_at", spec_pairs(F.col("html")).alias("pairs"))
+    pairs = with_spec_pairs(ok_pages(pages).select("url", "fetched_at", "html")).select("url", "fetched_at", "pairs")
     one = pairs.dropDuplicates(["url", "fetched_at"]).select("url", "fetched_at", F.explode("pairs").alias("p"))
     return one.select("url", "fetched_at", F.col("p.label").alias("label"), F.col("p.value").alias("value"))
 
@@ -267,7 +275,7 @@ def spec_columns(pairs: Column, mapping: Sequence[tuple[str, str]] = presets.SPE
 
 def pivot_specs(pages: DataFrame) -> DataFrame:
     """The spec columns of each successful page (no shuffle beyond removing copies)."""
-    p = ok_pages(pages).select("url", "fetched_at", spec_pairs(F.col("html")).alias("pairs"))
+    p = with_spec_pairs(ok_pages(pages).select("url", "fetched_at", "html"))
     return p.select("url", "fetched_at", *spec_columns(F.col("pairs"))).dropDuplicates(["url", "fetched_at"])
 
 
@@ -299,9 +307,8 @@ DETAIL_OUTPUT = (
 
 def extract_details(pages: DataFrame, marker: str = presets.ADDRESS_MARKER) -> DataFrame:
     """All 16 detail fields of each successful page, in one projection."""
-    ok = ok_pages(pages).select(
-        "url", "fetched_at",
-        spec_pairs(F.col("html")).alias("_pairs"),
+    ok = with_spec_pairs(ok_pages(pages).select("url", "fetched_at", "html"), out="_pairs").select(
+        "url", "fetched_at", "_pairs",
         breadcrumb_names(F.col("html")).alias("_names"),
         published_date_text(F.col("html")).alias("published_date"),
         address_text(F.col("html"), marker).alias("address"),

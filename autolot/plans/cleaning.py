@@ -10,7 +10,7 @@ from autolot.presets import HANOI_DISTRICTS
 from autolot.operators import clean, prepare
 from autolot.plans.tables import listing_state
 from autolot.schemas import TRAINING_COLUMNS
-from autolot.sources.files import read_state, read_table, write_table
+from autolot.sources.files import publish_table, read_state, read_table, table_path, write_table
 from autolot.workspace import new_run_dir
 
 
@@ -71,21 +71,21 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.dedupe_by_key(keyed, count_as="copies")
 
 
-def build_warehouse(spark: SparkSession, state_path: str, warehouse_path: str) -> DataFrame:
-    """Clean the raw state at ``state_path`` into the warehouse at ``warehouse_path``.
+def build_warehouse(spark: SparkSession, state_path: str, warehouse_root: str) -> DataFrame:
+    """Clean the raw state at ``state_path`` into a new warehouse version under ``warehouse_root``.
 
-    The previous warehouse at that path is replaced.  Returns a scan of
-    the written table.
+    The new version replaces the previous one as the current warehouse
+    (readers use ``read_published``); older versions are kept, so a reader
+    of the previous version is never cut off.  Returns a scan of the new
+    version.
     """
-    write_table(clean.clean_listings(read_state(spark, state_path)), warehouse_path)
-    return read_table(spark, warehouse_path)
+    path = publish_table(spark, clean.clean_listings(read_state(spark, state_path)), warehouse_root)
+    return read_table(spark, path)
 
 
 def clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed warehouse of the stored state: one row per cleaned id, with district."""
-    out = new_run_dir(spark, "warehouse") + "/warehouse"
-    write_table(clean.clean_listings(listing_state(spark, data_dir)), out)
-    return read_table(spark, out)
+    return build_warehouse(spark, table_path(data_dir, "listing_state"), new_run_dir(spark, "warehouse"))
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

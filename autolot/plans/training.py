@@ -216,7 +216,7 @@ def train_models(spark: SparkSession, sets: DataFrame, versions: DataFrame, root
         path = f"{root}/models/{run_id}"
         try:
             fitted = make(label=label).fit(train)
-            models.with_model(prep, fitted).write().overwrite().save(path)
+            models.with_model(prep, fitted).write().save(path)
         except Exception as error:
             skipped.append({"model_name": name, "error": f"{type(error).__name__}: {error}"[:2000]})
             continue

@@ -91,21 +91,48 @@ def records_to_table(df: DataFrame, json_col: str, schema: StructType, keep=())
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Overwrite raw state as headed CSV, quoting with doubled quotes."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write raw state as headed CSV to a new folder, quoting with doubled quotes."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Overwrite a Parquet table (warehouse, train/test sets, state)."""
-    w = df.write.mode("overwrite")
+    """Write a Parquet table (warehouse, train/test sets, state) to a new folder.
+
+    An existing folder is an error: jobs write each version to a fresh
+    folder and never remove an older one.
+    """
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Save a report (change set, run list, candidate, decision) as JSON Lines."""
-    df.write.mode("overwrite").json(path)
+    """Save a report (change set, run list, candidate, decision) as JSON Lines in a new folder."""
+    df.write.mode("errorifexists").json(path)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, root: str, partition_by=()) -> str:
+    """Write a new version of the table kept at ``root`` and make it the current one.
+
+    The version goes to a fresh folder; a journal entry then points
+    readers at it.  Older versions stay in place, so a reader never sees a
+    half-replaced table.
+    """
+    from autolot.workspace import Journal, attempt_dir
+    path = attempt_dir(f"{root.rstrip('/')}/versions")
+    write_table(df, path, partition_by)
+    Journal(spark, f"{root.rstrip('/')}/_current").append({"path": path})
+    return path
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a table kept with ``publish_table``."""
+    from autolot.workspace import Journal
+    entry = Journal(spark, f"{root.rstrip('/')}/_current").latest()
+    if entry is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    return spark.read.parquet(entry["path"])
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -127,3 +154,8 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         trimmed = path.rstrip("/")
         return f"{trimmed[:-1]}[{trimmed[-1]}]"
     return path
+
+
+def append_partitions(df: DataFrame, root: str, partition_by) -> None:
+    """Add rows to the table at ``root`` as new partition folders; existing files are untouched."""
+    df.write.mode("append").partitionBy(*partition_by).parquet(root)

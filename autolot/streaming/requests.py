@@ -3,30 +3,49 @@
 Requests are de-duplicated by id with Structured Streaming's state store
 (``dropDuplicates`` without a watermark, so a redelivered copy is dropped
 however late it comes), then each micro-batch is validated, cleaned and
-scored with a model loaded once when the query starts.  Answers and
-rejects are written per batch id, overwriting on a replay, so a batch
-re-run after a restart never repeats or loses an answer.
+scored with a model loaded once when the query starts.  A batch's
+answers and rejects are appended under a new batch-tag partition and the
+tag is then committed in a journal; readers see committed batches only,
+and a batch replayed after a restart is skipped once committed, so no
+answer is repeated or lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from autolot.operators import requests
 from autolot.plans.scoring import resolve_model, score_raw_listings, trained_candidate
 from autolot.plans.tables import table
-from autolot.sources.files import read_table, stream_source_path, table_path, write_table
-from autolot.workspace import new_run_dir
+from autolot.sources.files import append_partitions, read_table, stream_source_path, table_path
+from autolot.workspace import Journal, new_run_dir
+
+ANSWER_SCHEMA = StructType([StructField("request_id", LongType()), StructField("prediction", DoubleType()),
+                            StructField("price_text", StringType())])
+
+
+def _committed(spark: SparkSession, root: str) -> dict:
+    return (Journal(spark, f"{root}/_commits").latest() or {}).get("batches", {})
 
 
 def score_stream(spark: SparkSession, source: DataFrame, model: PipelineModel, root: str,
                  key: str = "request_id", trigger: dict | None = None):
     """Start scoring a streaming DataFrame of (request_id, ..., body) rows; returns the query."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        done = _committed(spark, root)
+        if str(batch_id) in done:
+            return
         valid, rejected = requests.parse_request_bodies(batch, key)
-        write_table(rejected, f"{root}/quarantine/batch_id={batch_id}")
-        write_table(score_raw_listings(model, valid, key), f"{root}/answers/batch_id={batch_id}")
+        tag = f"{batch_id}-{uuid.uuid4().hex}"
+        append_partitions(rejected.withColumn("_batch", F.lit(tag)), f"{root}/quarantine", ("_batch",))
+        scored = score_raw_listings(model, valid, key).withColumn("_batch", F.lit(tag))
+        append_partitions(scored, f"{root}/answers", ("_batch",))
+        Journal(spark, f"{root}/_commits").append({"batches": {**done, str(batch_id): tag}})
 
     trigger = trigger or {"availableNow": True}
     return (source.dropDuplicates([key]).writeStream.foreachBatch(apply)
@@ -35,8 +54,12 @@ def score_stream(spark: SparkSession, source: DataFrame, model: PipelineModel, r
 
 
 def answers(spark: SparkSession, root: str, key: str = "request_id") -> DataFrame:
-    """All answers the stream appended so far."""
-    return read_table(spark, f"{root}/answers").select(key, "prediction", "price_text")
+    """All answers of committed batches."""
+    tags = list(_committed(spark, root).values())
+    if not tags:
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.parquet(f"{root}/answers").filter(F.col("_batch").isin(tags)).select(
+        key, "prediction", "price_text")
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str, model_ref: str | None = None,

@@ -5,10 +5,15 @@ Jobs write into the shared folder the cluster names in
 tests, say), a fresh folder is made for local masters and the session's
 warehouse folder is used otherwise; the choice is then set as the
 checkpoint folder so that ``DataFrame.checkpoint`` uses it too.
+
+Nothing here deletes or overwrites: every write goes to a folder no one
+has used (``attempt_dir``), and progress is an append-only journal of
+small JSON entries whose latest entry is the current one.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -36,41 +41,66 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, asked through Hadoop's file system."""
+def attempt_dir(prefix: str) -> str:
+    """A fresh folder under ``prefix`` for one write attempt."""
+    return f"{prefix.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf).exists(hpath)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, asked through Hadoop's file system."""
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a progress marker) through Hadoop."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    """Write a new small text file; an existing file is an error, never replaced."""
+    hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by ``write_text``; None when absent."""
+    """Read a small text file; None when absent."""
     if not path_exists(spark, path):
         return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hpath.getFileSystem(conf).open(hpath)
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
     try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
-__all__ = ["work_root", "new_run_dir", "path_exists", "write_text", "read_text"]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    if not path_exists(spark, folder):
+        return []
+    hpath, fs = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+class Journal:
+    """Append-only JSON entries in a folder; the latest entry is the current value."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def latest(self) -> dict | None:
+        names = [n for n in list_names(self.spark, self.folder) if n.endswith(".json")]
+        if not names:
+            return None
+        return json.loads(read_text(self.spark, f"{self.folder}/{names[-1]}"))
+
+    def append(self, value: dict) -> None:
+        names = [n for n in list_names(self.spark, self.folder) if n.endswith(".json")]
+        seq = int(names[-1].split(".")[0]) + 1 if names else 1
+        write_text(self.spark, f"{self.folder}/{seq:012d}.json", json.dumps(value))
