@@ -28,10 +28,13 @@ def default_zeros(df: DataFrame, defaults: dict[str, int] | None = None) -> Data
 
 def outlier_condition(max_price: int = presets.MAX_PRICE, max_km: int = presets.MAX_KILOMETERS,
                       min_year: int = presets.MIN_YEAR, max_seats: int = presets.MAX_SEATS) -> Column:
-    """True inside the model's bounds; a NULL in any bounded column is not inside."""
-    cond = ((F.col("price") < max_price) & (F.col("kilometers") < max_km)
+    """True inside the model's bounds; NULL (so dropped by a filter) when a bounded column is NULL.
+
+    Kept as plain comparisons so a filter on a stored table pushes them
+    into the Parquet scan.
+    """
+    return ((F.col("price") < max_price) & (F.col("kilometers") < max_km)
             & (F.col("year") >= min_year) & (F.col("seats") <= max_seats))
-    return F.coalesce(cond, F.lit(False))
 
 
 def filter_outliers(df: DataFrame, **bounds) -> DataFrame:
