@@ -186,3 +186,105 @@ def test_detail_extraction_equals_a_python_html_walk(spark, request, which):
         g = got[k]
         assert (g["brand"], g["name_car"], g["published_date"], g["address"]) == \
             (w["brand"], w["name_car"], w["published_date"], w["address"]), k
+
+
+def python_cards(html: str) -> list[dict]:
+    """Cards of a search page: row1 cards in page order, then row2 cards."""
+    p = Elements()
+    p.feed(html)
+    p.close()
+    els = p.all
+
+    def inside(el, anc):
+        while el is not None:
+            if el is anc:
+                return True
+            el = el["parent"]
+        return False
+
+    out = []
+    for cls in ("car-item row1", "car-item row2"):
+        for li in (e for e in els if e["tag"] == "li" and e["attrs"].get("class") == cls):
+            a = next((e for e in els if e["tag"] == "a" and e["parent"] is li), None)
+            link = a["attrs"].get("href") if a is not None else None
+            cb3 = next((e for e in els if e["tag"] == "div" and e["attrs"].get("class") == "cb3" and inside(e, li)), None)
+            b = next((e for e in els if e["tag"] == "b" and cb3 is not None and e["parent"] is cb3), None)
+            price = b["attrs"].get("content") if b is not None else None
+            cb5 = next((e for e in els if e["tag"] == "div" and e["attrs"].get("class") == "cb5" and inside(e, li)), None)
+            span = next((e for e in els if e["tag"] == "span" and e["attrs"].get("class") == "car_code"
+                         and cb5 is not None and inside(e, cb5)), None)
+            code = "".join(span["texts"]) if span is not None else None
+            out.append({"link": link, "price": price, "code": code})
+    return out
+
+
+def python_ingest(folder: str):
+    from autolot.presets import SPEC_LABELS
+    state, _ = python_replay(load(folder, "listing_state"), load(folder, "crawl_snapshots"))
+    pages = {}
+    for r in load(folder, "search_pages"):
+        pages.setdefault((r["url"], r["crawl_date"]), r)
+    details = [r for r in load(folder, "detail_pages") if r["http_status"] == 200]
+    parsed = {}
+    for day in sorted({d for _, d in pages}):
+        day_pages = [r for (u, d), r in pages.items() if d == day]
+        cut = {}
+        cards_of = {}
+        for r in day_pages:
+            cards = python_cards(r["html"])
+            cards_of[r["url"]] = cards
+            empty = not [c for c in cards if c["link"] is not None] or not [c for c in cards if c["price"] is not None] \
+                or not [c for c in cards if c["code"] is not None]
+            if empty:
+                cut[r["section"]] = min(cut.get(r["section"], 10**9), r["page_no"])
+        snap = []
+        for r in sorted(day_pages, key=lambda r: (r["section"], r["page_no"])):
+            if r["page_no"] >= cut.get(r["section"], 10**9):
+                continue
+            for c in cards_of[r["url"]]:
+                if c["code"] is None:
+                    continue
+                snap.append({"id": c["code"], "href": "https://otocu.example.test/" + c["link"] if c["link"] is not None
+                             else None, "price": int(c["price"]) if c["price"] is not None and c["price"].isdigit()
+                             else None, "updated_at": day.isoformat()})
+        iso = day.isoformat()
+        ids = {s["id"] for s in snap}
+        known = {r["id"] for r in state}
+        for r in state:
+            if r["id"] in ids:
+                r["updated_at"] = iso
+            elif r["deleted_at"] is None:
+                r["deleted_at"] = iso
+        created = [s for s in snap if s["id"] not in known]
+        state.extend(dict({c: None for c in LISTING_COLUMNS}, **s) for s in created)
+        for cid in {s["id"] for s in created}:
+            hrefs = {s["href"] for s in created if s["id"] == cid and s["href"] is not None}
+            fetched = [d for d in details if d["url"] in hrefs and d["fetched_at"].date() <= day]
+            if not fetched:
+                continue
+            best = min(fetched, key=lambda d: (-d["fetched_at"].timestamp(), d["url"]))
+            key = (best["url"], best["fetched_at"])
+            if key not in parsed:
+                parsed[key] = python_details(best["html"])
+            w = parsed[key]
+            fields = {"brand": w["brand"], "name_car": w["name_car"], "address": w["address"],
+                      "published_date": w["published_date"]}
+            for label, col in SPEC_LABELS:
+                v = w["pairs"].get(label)
+                if col in ("year", "seats", "doors"):
+                    m = re.search(r"[0-9]+", v.replace(".", "")) if v is not None else None
+                    fields[col] = int(m.group(0)) if m else None
+                else:
+                    fields[col] = v.strip() if v is not None else None
+            for r in state:
+                if r["id"] == cid:
+                    r.update(fields)
+    return state
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_daily_ingest_equals_a_python_ingest(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = python_ingest(folder)
+    got = [r.asDict() for r in ingest.daily_ingest(spark, folder).collect()]
+    assert as_bag(got) == as_bag(want)
