@@ -4,7 +4,7 @@ Every step is a built-in MLlib stage (``Imputer``, ``SQLTransformer``,
 ``VectorAssembler``, the scalers, ``StringIndexer``, ``OneHotEncoder``),
 so a fitted preprocessing is one ``PipelineModel`` that saves, loads and
 scores batches or streams alike.  Fitting needs only aggregated
-statistics (means, deviations, label counts) on the driver; the rows stay
+statistics (means, deviations, label counts) on Spark's driver; the rows stay
 on the executors.
 """
 

@@ -192,3 +192,23 @@ __all__ = [
     "append_created", "merge_snapshot", "detail_worklist", "enrich_details", "change_counts",
     "LISTING_COLUMNS",
 ]
+
+
+def price_changes(snapshots: DataFrame, key: str = "id", day: str = "crawl_date") -> DataFrame:
+    """Per listing code seen with a price: the price on its first and last crawl day and the change.
+
+    A day's price is the lowest one its cards showed that day.  The merge
+    keeps only the first price a listing was seen at; this report keeps
+    the movement.  Two aggregations, both partial on the map side.
+    """
+    daily = (snapshots.filter(F.col(key).isNotNull() & F.col("price").isNotNull())
+             .groupBy(key, day).agg(F.min("price").alias("price")))
+    spans = daily.groupBy(key).agg(
+        F.min(F.struct(F.col(day).alias("d"), F.col("price").alias("p"))).alias("_first"),
+        F.max(F.struct(F.col(day).alias("d"), F.col("price").alias("p"))).alias("_last"),
+        F.count(F.lit(1)).alias("days_seen"),
+    )
+    return spans.select(
+        key, F.col("_first.d").alias("first_day"), F.col("_first.p").alias("first_price"),
+        F.col("_last.d").alias("last_day"), F.col("_last.p").alias("last_price"),
+        (F.col("_last.p") - F.col("_first.p")).alias("change"), "days_seen")
