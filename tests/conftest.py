@@ -34,7 +34,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{work}/checkpoints")
     yield session
     session.stop()
 

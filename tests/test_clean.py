@@ -106,3 +106,10 @@ def test_split_is_seeded_hash_independent_of_partitioning(spark):
     assert 0.75 < share < 0.85
     nul = spark.createDataFrame([(None,)], "id string")
     assert prepare.train_test_split(nul).first()["split"] == "test"
+
+
+def test_price_text_truncates_toward_zero_with_thousands_separators(spark):
+    from autolot.functions.text import format_thousands
+    df = spark.createDataFrame([(1, 1234567.9), (2, -1234.9), (3, None), (4, 100000000000.0)], "n int, p double")
+    out = [r[0] for r in df.orderBy("n").select(format_thousands(F.col("p"))).collect()]
+    assert out == ["1,234,567", "-1,234", None, "100,000,000,000"]
