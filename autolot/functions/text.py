@@ -33,7 +33,7 @@ def first_digit_run(c: Column) -> Column:
     return F.regexp_substr(c, F.lit("[0-9]+")).try_cast("bigint")
 
 
-# Named character references the site uses, and the characters they stand for.
+# Named character references decoded in page text, and the characters they stand for.
 _ENTITIES = (
     ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
     ("&apos;", "'"), ("&nbsp;", " "), ("&rsaquo;", "›"),
@@ -42,9 +42,30 @@ _ENTITIES = (
 )
 
 
+def _code_point_text(code: Column) -> Column:
+    """The character of a numeric reference body ('273' or 'x1EA1'), via its UTF-16 code units."""
+    hexa = F.lower(code).startswith("x")
+    cp = F.when(hexa, F.conv(F.substring(code, 2, 16), 16, 10)).otherwise(code).try_cast("bigint")
+    v = cp - F.lit(0x10000)
+    pair = F.concat(F.hex(F.lit(0xD800) + F.shiftright(v, 10)), F.hex(F.lit(0xDC00) + v.bitwiseAND(F.lit(0x3FF))))
+    units = F.when(cp < 0x10000, F.lpad(F.hex(cp), 4, "0")).otherwise(pair)
+    return F.when((cp > 0) & (cp <= 0x10FFFF), F.decode(F.unhex(units), "UTF-16BE"))
+
+
+def decode_numeric_references(c: Column) -> Column:
+    """Decode ``&#NNN;`` and ``&#xHHHH;`` references; malformed ones stay as written."""
+    codes = F.array_distinct(F.regexp_extract_all(c, F.lit("&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), 1))
+    return F.aggregate(codes, c, lambda acc, code: F.coalesce(
+        F.replace(acc, F.concat(F.lit("&#"), code, F.lit(";")), _code_point_text(code)), acc))
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode the common named HTML entities (``&amp;`` last, so it is not decoded twice)."""
-    out = c
+    """Decode numeric references and the common named entities.
+
+    ``&amp;`` is decoded last, so an escaped reference such as
+    ``&amp;#39;`` stays literal text.
+    """
+    out = decode_numeric_references(c)
     for entity, char in _ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
     return out

@@ -113,3 +113,11 @@ def test_price_text_truncates_toward_zero_with_thousands_separators(spark):
     df = spark.createDataFrame([(1, 1234567.9), (2, -1234.9), (3, None), (4, 100000000000.0)], "n int, p double")
     out = [r[0] for r in df.orderBy("n").select(format_thousands(F.col("p"))).collect()]
     assert out == ["1,234,567", "-1,234", None, "100,000,000,000"]
+
+
+def test_entities_named_and_numeric(spark):
+    from autolot.functions.text import decode_entities
+    text = "&#273;&#x1EA1;&#128512; &lt;b&gt; &amp;#39; &#39;x&#39; &#0; plain"
+    got = one_col(spark, [text, None]).select(decode_entities(F.col("v"))).collect()
+    assert got[0][0] == "đạ😀 <b> &#39; 'x' &#0; plain"
+    assert got[1][0] is None
