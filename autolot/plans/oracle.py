@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from autolot.plans import cleaning, pages, registry, snapshots, training
+from autolot.plans import cleaning, pages, registry, scoring, snapshots, training
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement over the input tables that states its result."""
     out: dict[str, str] = {}
-    for module in (cleaning, pages, snapshots, registry, training):
+    for module in (cleaning, pages, snapshots, registry, training, scoring):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from autolot.operators import extract
 from autolot.plans.tables import table
+from autolot.presets import INT_SPEC_COLUMNS, SPEC_LABELS
 
 
 def _search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +151,47 @@ REFERENCE_SQL = {
     "extract_address": f"""SELECT url, {_TS} AS fetched_at,
         coalesce(replace(trim({_ADDRESS_NODE}), 'Địa chỉ: ', ''), '') AS address FROM ({_OK})""",
 }
+
+_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_LABELS = ("list_transform(list_filter(regexp_extract_all(html, "
+           "'(?s)<label\\b[^>]*?\\sfor=\"mail\"[^>]*>([^<]*)</label', 1), lambda x: x <> ''), "
+           "lambda x: replace(" + _STRIP.format(x="x") + ", ':', ''))")
+_VALUES = ("list_transform(list_filter(regexp_extract_all(html, "
+           "'(?s)<span\\b[^>]*?\\sclass=\"inp\"[^>]*>([^<]*)</span', 1), lambda x: x <> ''), "
+           "lambda x: " + _STRIP.format(x="x") + ")")
+_PAIRS = f"""WITH l AS (SELECT url, fetched_at, {_LABELS} AS labels, {_VALUES} AS vals FROM ({_OK})),
+    lab AS (SELECT url, fetched_at, unnest(labels) AS label, generate_subscripts(labels, 1) AS i FROM l),
+    val AS (SELECT url, fetched_at, unnest(vals) AS value, generate_subscripts(vals, 1) AS i FROM l)
+    SELECT lab.url, lab.fetched_at, label, arg_max(value, lab.i) AS value
+    FROM lab JOIN val ON lab.url = val.url AND lab.fetched_at = val.fetched_at AND lab.i = val.i
+    GROUP BY lab.url, lab.fetched_at, label"""
+_INT_LABELS = [label for label, col in SPEC_LABELS if col in INT_SPEC_COLUMNS]
+_TYPED = f"""SELECT url, fetched_at, label, value AS value_text,
+    CASE WHEN label IN ({', '.join(repr(x) for x in _INT_LABELS)})
+         THEN TRY_CAST(regexp_extract(replace(value, '.', ''), '[0-9]+', 0) AS BIGINT) END AS value_int
+    FROM ({_PAIRS})"""
+_PIVOT = ("SELECT p.url, p.fetched_at, " + ", ".join(
+    f"max(CASE WHEN t.label = '{label}' THEN t.value_{'int' if col in INT_SPEC_COLUMNS else 'text'} END) AS {col}"
+    for label, col in SPEC_LABELS)
+    + f" FROM (SELECT DISTINCT url, fetched_at FROM ({_OK})) p LEFT JOIN ({_TYPED}) t"
+    + " ON t.url = p.url AND t.fetched_at = p.fetched_at GROUP BY p.url, p.fetched_at")
+_SPEC_COLS = ", ".join(col for _, col in SPEC_LABELS)
+
+# All 16 detail fields of each successful page.
+DETAILS_SQL = f"""SELECT s.url, CAST(s.fetched_at AS TIMESTAMP) AS fetched_at, b.brand, b.name_car,
+    {', '.join('s.' + col for _, col in SPEC_LABELS)}, a.address, d.published_date
+    FROM ({_PIVOT}) s
+    JOIN (SELECT url, fetched_at, {_NAMES}[1] AS brand, {_NAMES}[2] AS name_car FROM ({_OK})) b
+      ON b.url = s.url AND b.fetched_at = s.fetched_at
+    JOIN (SELECT url, fetched_at, NULLIF(regexp_extract({_NOTES_TEXT}, '[0-9]+/[0-9]+/[0-9]+', 0), '') AS published_date
+          FROM ({_OK})) d ON d.url = s.url AND d.fetched_at = s.fetched_at
+    JOIN (SELECT url, fetched_at, coalesce(replace(trim({_ADDRESS_NODE}), 'Địa chỉ: ', ''), '') AS address
+          FROM ({_OK})) a ON a.url = s.url AND a.fetched_at = s.fetched_at"""
+
+REFERENCE_SQL.update({
+    "extract_spec_pairs": f"SELECT url, CAST(fetched_at AS TIMESTAMP) AS fetched_at, label, value FROM ({_PAIRS})",
+    "type_spec_values": f"""SELECT url, CAST(fetched_at AS TIMESTAMP) AS fetched_at, label, value_text, value_int
+        FROM ({_TYPED})""",
+    "pivot_specs": f"SELECT url, CAST(fetched_at AS TIMESTAMP) AS fetched_at, {_SPEC_COLS} FROM ({_PIVOT})",
+    "extract_details": DETAILS_SQL,
+})

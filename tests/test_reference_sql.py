@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from autolot.plans import cleaning, pages, registry, snapshots, training
+from autolot.plans import cleaning, pages, registry, scoring, snapshots, training
 from autolot.plans.oracle import reference_sql
 from tests.compare import assert_same
 
@@ -14,6 +14,7 @@ QUERIES = {
     **{n: getattr(snapshots, n) for n in getattr(snapshots, "REFERENCE_SQL", {})},
     **{n: getattr(registry, n) for n in getattr(registry, "REFERENCE_SQL", {})},
     **{n: getattr(training, n) for n in getattr(training, "REFERENCE_SQL", {})},
+    **{n: getattr(scoring, n) for n in getattr(scoring, "REFERENCE_SQL", {})},
 }
 
 
