@@ -363,11 +363,33 @@ def _labels_sql() -> str:
 
 
 _LABELS = _labels_sql()
+
+
+def _filled_labels_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS col, v, row_number() OVER (ORDER BY n DESC, v ASC) - 1 AS idx, count(*) OVER () AS width "
+        f"FROM (SELECT coalesce({c}, 'Unknown') AS v, count(*) AS n FROM ({_T}) WHERE split = 'train' GROUP BY 1)"
+        for c in CATS)
+
+
+def _features_sql(filled: bool) -> str:
+    labels = _filled_labels_sql() if filled else _LABELS
+    widths = f"SELECT col, max(width) AS width FROM ({labels}) GROUP BY col"
+    value = "coalesce(t.{c}, 'Unknown')" if filled else "t.{c}"
+    codes = ", ".join(
+        f"CAST(coalesce(l_{c}.idx, (SELECT width FROM ({widths}) WHERE col = '{c}'), 0) AS DOUBLE)" for c in CATS)
+    joins = " ".join(f"LEFT JOIN (SELECT v, idx FROM ({labels}) WHERE col = '{c}') l_{c} ON l_{c}.v = {value.format(c=c)}"
+                     for c in CATS)
+    scaled = ", ".join(f"s.{c}" for c in SCALED)
+    return (f"SELECT t.id, t.split, list_value({scaled}, {codes}) AS features FROM ({_T}) t "
+            f"JOIN ({_scaled_sql('standard')}) s ON s.id = t.id {joins}")
 _WIDTHS = f"SELECT col, max(width) AS width FROM ({_LABELS}) GROUP BY col"
 _TEXT_TRAINING = ("brand", "name_car", "origin", "type_car", "gear", "engine", "color", "interior_color",
                   "seats", "doors", "transmission")
 
 REFERENCE_SQL = {
+    "assemble_features": f"SELECT id, features FROM ({_features_sql(False)})",
+    "preprocess": _features_sql(True),
     "impute_numeric": f"SELECT id, split, year, kilometers FROM ({_IMPUTED})",
     "fill_categories": "SELECT id, split, " + ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in CATS)
                        + f" FROM ({_T})",
