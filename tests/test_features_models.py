@@ -114,3 +114,27 @@ def test_cardinality_estimate_within_five_percent_of_exact(spark):
     for col, n in exact.items():
         assert abs(got[col]["approx_distinct"] - n) <= 0.05 * n
     assert (got["a"]["has_null"], got["b"]["has_null"]) == (False, True)
+
+
+def test_refit_with_same_seed_gives_same_predictions(spark, fitted):
+    _, _, feats, _ = fitted
+    train, test = feats.filter("split = 'train'"), feats.filter("split = 'test'")
+    first = {r["id"]: r["prediction"] for r in models.random_forest().fit(train).transform(test).collect()}
+    again = {r["id"]: r["prediction"] for r in models.random_forest().fit(train).transform(test).collect()}
+    assert first == again
+
+
+def test_failing_candidate_is_skipped_and_reported(spark, fitted, tiny):
+    sets, _, _, root = fitted
+
+    def broken(label="price", **_):
+        return models.elastic_net(label="no_such_column")
+
+    specs = {"random_forest": models.random_forest, "broken": broken, "linear": models.elastic_net}
+    history = training.table(spark, tiny, "model_versions")
+    runs, skipped = training.train_models(spark, sets, history, f"{root}/with_failure", specs=specs)
+    got = [(r["model_name"], r["version"]) for r in runs.orderBy("version").collect()]
+    top = training.next_version(history, "listing-price") - 1
+    assert got == [("random_forest", top + 1), ("linear", top + 2)]
+    assert [s["model_name"] for s in skipped] == ["broken"]
+    assert spark.read.json(f"{root}/with_failure/skipped").first()["model_name"] == "broken"
