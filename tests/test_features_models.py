@@ -138,3 +138,15 @@ def test_failing_candidate_is_skipped_and_reported(spark, fitted, tiny):
     assert got == [("random_forest", top + 1), ("linear", top + 2)]
     assert [s["model_name"] for s in skipped] == ["broken"]
     assert spark.read.json(f"{root}/with_failure/skipped").first()["model_name"] == "broken"
+
+
+def test_approximate_median_fill_is_a_present_value_near_the_median_rank(spark):
+    values = [v * v % 1009 for v in range(1, 3001)]
+    df = spark.createDataFrame([(n, v) for n, v in enumerate(values)] + [(-1, None)], "n int, y int")
+    filled = features.impute_numeric(df, df, ["y"], "median").filter("n = -1").first()["y"]
+    ordered = sorted(values)
+    assert filled in set(values)
+    first, last = ordered.index(filled), len(ordered) - 1 - ordered[::-1].index(filled)
+    median_rank = (len(ordered) - 1) / 2
+    distance = 0 if first <= median_rank <= last else min(abs(first - median_rank), abs(last - median_rank))
+    assert distance <= 0.001 * len(ordered) + 1
