@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolot.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
+from autolot.schemas import DETAIL_COLUMNS, LISTING_SCHEMA
 
 
 class EmptySnapshotError(ValueError):
@@ -190,7 +190,7 @@ __all__ = [
     "EmptySnapshotError", "snapshot_keys", "state_keys", "retained_keys", "created_keys",
     "deleted_keys", "snapshot_diff", "touch_retained", "soft_delete", "created_rows",
     "append_created", "merge_snapshot", "detail_worklist", "enrich_details", "change_counts",
-    "LISTING_COLUMNS",
+    "price_changes",
 ]
 
 

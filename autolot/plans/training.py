@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from autolot import presets
 from autolot.operators import evaluate, features, models, promotion
-from autolot.plans.cleaning import training_rows, write_training_sets
+from autolot.plans.cleaning import TRAINING_ROWS_SQL, training_rows, write_training_sets
 from autolot.plans.tables import table
 from autolot.schemas import TRAINING_COLUMNS
 from autolot.sources.files import read_table, write_report, write_table
@@ -326,12 +326,7 @@ def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-def _training_sql() -> str:
-    from autolot.plans.cleaning import TRAINING_ROWS_SQL
-    return TRAINING_ROWS_SQL
-
-
-_T = _training_sql()
+_T = TRAINING_ROWS_SQL
 _IMPUTED = f"""SELECT t.* REPLACE (coalesce(t.year, CAST(trunc(m.my) AS INTEGER)) AS year,
                                  coalesce(t.kilometers, CAST(trunc(m.mk) AS BIGINT)) AS kilometers)
     FROM ({_T}) t CROSS JOIN (SELECT avg(year) AS my, avg(kilometers) AS mk FROM ({_T}) WHERE split = 'train') m"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from autolot.schemas import LISTING_SCHEMA
-from autolot.workspace import path_exists
+from autolot.workspace import Journal, attempt_dir, path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -119,7 +119,6 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, partition_by=()
     readers at it.  Older versions stay in place, so a reader never sees a
     half-replaced table.
     """
-    from autolot.workspace import Journal, attempt_dir
     path = attempt_dir(f"{root.rstrip('/')}/versions")
     write_table(df, path, partition_by)
     Journal(spark, f"{root.rstrip('/')}/_current").append({"path": path})
@@ -128,7 +127,6 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, partition_by=()
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The current version of a table kept with ``publish_table``."""
-    from autolot.workspace import Journal
     entry = Journal(spark, f"{root.rstrip('/')}/_current").latest()
     if entry is None:
         raise FileNotFoundError(f"no published version under {root}")
