@@ -1,4 +1,4 @@
-"""Command line for the daily jobs: ``spark-submit -m autolot <job> --data <folder>``.
+"""Command line for the daily jobs: ``python -m autolot <job> --data <folder>``.
 
 Each job reads the input tables of ``--data`` (``<folder>/<table>.parquet``)
 and writes its outputs under the session's ``spark.checkpoint.dir``; the
