@@ -16,6 +16,16 @@ from autolot.functions.text import decode_entities
 _SEP = "\u0001"
 
 
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once.
+
+    Inside array lambdas Spark does not share repeated subexpressions, so
+    a value used several times by ``fn`` is first bound as a lambda
+    variable.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 def all_matches(c: Column, pattern: str, group: int = 1) -> Column:
     """Every match of ``pattern`` (dot matches newlines) as an array of group texts."""
     return F.regexp_extract_all(c, F.lit("(?s)" + pattern), group)

@@ -59,16 +59,23 @@ def decode_numeric_references(c: Column) -> Column:
         F.replace(acc, F.concat(F.lit("&#"), code, F.lit(";")), _code_point_text(code)), acc))
 
 
+def _decode_value(x: Column) -> Column:
+    out = F.when(F.contains(x, F.lit("&#")), decode_numeric_references(x)).otherwise(x)
+    for entity, char in _ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
+    return F.when(F.contains(x, F.lit("&")), out).otherwise(x)
+
+
 def decode_entities(c: Column) -> Column:
     """Decode numeric references and the common named entities.
 
     ``&amp;`` is decoded last, so an escaped reference such as
-    ``&amp;#39;`` stays literal text.
+    ``&amp;#39;`` stays literal text.  Text without ``&`` (nearly all of
+    it) skips the decoding.  The input is bound once as a lambda variable,
+    so an expensive input expression is not evaluated again for each use
+    (Spark does not share repeated subexpressions inside array lambdas).
     """
-    out = decode_numeric_references(c)
-    for entity, char in _ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    return F.get(F.transform(F.array(c), _decode_value), 0)
 
 
 def format_thousands(c: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot import presets
-from autolot.functions.html import all_matches, attribute, first_match, text_nodes
+from autolot.functions.html import all_matches, attribute, bind, first_match, text_nodes
 from autolot.functions.text import first_digit_run, strip
 
 CARD_CLASSES = ("car-item row1", "car-item row2")
@@ -46,7 +46,7 @@ def card_fields(card: Column) -> Column:
     return F.struct(
         attribute(a_attrs, "href").alias("link"),
         attribute(b_attrs, "content").alias("price_attr"),
-        F.when(code.isNotNull(), F.array_join(text_nodes(code), "")).alias("code"),
+        bind(code, lambda x: F.when(x.isNotNull(), F.array_join(text_nodes(x), ""))).alias("code"),
     )
 
 
