@@ -199,12 +199,14 @@ def next_version(versions: DataFrame, family: str) -> int:
 
 def train_models(spark: SparkSession, sets: DataFrame, versions: DataFrame, root: str,
                  specs: dict[str, Callable] | None = None, family: str = presets.MODEL_FAMILY,
-                 label: str = "price") -> tuple[DataFrame, list[dict]]:
+                 label: str = "price", fitted: dict | None = None) -> tuple[DataFrame, list[dict]]:
     """Fit the shared preprocessing and each candidate; save each as one pipeline.
 
     Returns the run list (family, version, model_name, run_id, path) and
     the models that failed, which are skipped.  Versions continue the
-    family's history in model order; run ids are fresh UUIDs.
+    family's history in model order; run ids are fresh UUIDs.  When
+    ``fitted`` is given, the fitted pipelines are also put there by run
+    id, so the same run can score without loading them back.
     """
     specs = specs or models.CANDIDATES
     prep, feats = feature_table(spark, sets, root, label)
@@ -215,12 +217,14 @@ def train_models(spark: SparkSession, sets: DataFrame, versions: DataFrame, root
         run_id = uuid.uuid4().hex
         path = f"{root}/models/{run_id}"
         try:
-            fitted = make(label=label).fit(train)
-            models.with_model(prep, fitted).write().save(path)
+            whole = models.with_model(prep, make(label=label).fit(train))
+            whole.write().save(path)
         except Exception as error:
             skipped.append({"model_name": name, "error": f"{type(error).__name__}: {error}"[:2000]})
             continue
         runs.append((family, version, name, run_id, path))
+        if fitted is not None:
+            fitted[run_id] = whole
         version += 1
     run_list = spark.createDataFrame(runs, RUN_SCHEMA)
     write_report(run_list, f"{root}/runs")
@@ -240,11 +244,16 @@ def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs
 
 
-def score_models(spark: SparkSession, runs: DataFrame, rows: DataFrame, label: str = "price") -> DataFrame:
-    """Predictions of every saved model in ``runs`` on ``rows`` (one load per model)."""
+def score_models(spark: SparkSession, runs: DataFrame, rows: DataFrame, label: str = "price",
+                 fitted: dict | None = None) -> DataFrame:
+    """Predictions of every model in ``runs`` on ``rows``: fitted in this run, or loaded once from its path."""
     out = None
+    fitted = fitted or {}
     for r in runs.collect():
-        scored = models.score_batch(PipelineModel.load(r["path"]), rows).select(
+        model = fitted.get(r["run_id"])
+        if model is None:
+            model = PipelineModel.load(r["path"])
+        scored = models.score_batch(model, rows).select(
             F.lit(r["family"]).alias("family"), F.lit(r["model_name"]).alias("model_name"),
             F.lit(r["run_id"]).alias("run_id"), F.lit(r["version"]).alias("version"),
             "id", F.col(label).cast("double").alias("price"), "prediction")
@@ -265,19 +274,17 @@ def score_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, runs: DataFrame, sets: DataFrame, run_metrics: DataFrame,
-                  root: str) -> DataFrame:
+                  root: str, fitted: dict | None = None) -> DataFrame:
     """Score the test split with each run, log seven metrics per run and pick the candidate.
 
     Appends the new metric rows to a copy of the run metrics under
     ``root``, writes the candidate as JSON lines and returns it.
     """
-    preds = score_models(spark, runs, test_rows(sets))
+    preds = score_models(spark, runs, test_rows(sets), fitted=fitted)
     write_table(preds, f"{root}/predictions")
     preds = read_table(spark, f"{root}/predictions")
     by = ["family", "model_name", "run_id", "version"]
     metrics = evaluate.evaluate_models(preds, by)
-    write_table(metrics, f"{root}/metrics")
-    metrics = read_table(spark, f"{root}/metrics")
     logged = evaluate.metrics_to_long(metrics).withColumn("logged_at", F.current_timestamp())
     write_table(run_metrics.select("run_id", "metric", "value", "logged_at").unionByName(logged), f"{root}/run_metrics")
     best = evaluate.select_best_model(metrics, by=["family"], metric="mae", order="version")
@@ -291,8 +298,9 @@ def evaluate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, score the test split, log metrics and choose the lowest-MAE candidate."""
     root = new_run_dir(spark, "training")
     sets = training_sets(spark, data_dir, root)
-    runs, _ = train_models(spark, sets, table(spark, data_dir, "model_versions"), root)
-    return evaluate_runs(spark, runs, sets, table(spark, data_dir, "run_metrics"), root)
+    fitted: dict = {}
+    runs, _ = train_models(spark, sets, table(spark, data_dir, "model_versions"), root, fitted=fitted)
+    return evaluate_runs(spark, runs, sets, table(spark, data_dir, "run_metrics"), root, fitted)
 
 
 def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,8 +311,9 @@ def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "training")
     sets = training_sets(spark, data_dir, root)
-    runs, _ = train_models(spark, sets, table(spark, data_dir, "model_versions"), root)
-    cand = evaluate_runs(spark, runs, sets, table(spark, data_dir, "run_metrics"), root)
+    fitted: dict = {}
+    runs, _ = train_models(spark, sets, table(spark, data_dir, "model_versions"), root, fitted=fitted)
+    cand = evaluate_runs(spark, runs, sets, table(spark, data_dir, "run_metrics"), root, fitted)
     versions = read_table(spark, f"{root}/model_versions")
     metrics = read_table(spark, f"{root}/run_metrics")
     aliases = table(spark, data_dir, "model_aliases")
