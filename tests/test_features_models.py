@@ -150,3 +150,27 @@ def test_approximate_median_fill_is_a_present_value_near_the_median_rank(spark):
     median_rank = (len(ordered) - 1) / 2
     distance = 0 if first <= median_rank <= last else min(abs(first - median_rank), abs(last - median_rank))
     assert distance <= 0.001 * len(ordered) + 1
+
+
+def test_candidate_has_lowest_mae_and_matches_the_formulas(spark, fitted, tiny):
+    sets, _, _, root = fitted
+    run_root = f"{root}/evaluation"
+    models_by_run: dict = {}
+    runs, _ = training.train_models(spark, sets, training.table(spark, tiny, "model_versions"), run_root,
+                                    fitted=models_by_run)
+    cand = training.evaluate_runs(spark, runs, sets, training.table(spark, tiny, "run_metrics"), run_root,
+                                  models_by_run).first()
+    preds = spark.read.parquet(f"{run_root}/predictions").collect()
+    by_model: dict = {}
+    for r in preds:
+        by_model.setdefault(r["run_id"], []).append((r["price"], r["prediction"]))
+    mae = {k: sum(abs(y - p) for y, p in v) / len(v) for k, v in by_model.items()}
+    assert cand["mae"] == pytest.approx(min(mae.values()), rel=1e-9)
+    assert mae[cand["run_id"]] == pytest.approx(cand["mae"], rel=1e-9)
+    ys = [y for y, _ in by_model[cand["run_id"]]]
+    mean = sum(ys) / len(ys)
+    sse = sum((y - p) ** 2 for y, p in by_model[cand["run_id"]])
+    sst = sum((y - mean) ** 2 for y in ys)
+    assert cand["r2"] == pytest.approx(1 - sse / sst, rel=1e-9)
+    logged = spark.read.parquet(f"{run_root}/run_metrics").filter(F.col("run_id") == cand["run_id"]).count()
+    assert logged == 7
