@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from autolot.plans import cleaning, pages, registry, scoring, snapshots, training
+from autolot.plans import cleaning, ingest, pages, registry, scoring, snapshots, training
+from autolot.streaming import snapshots as snapshot_stream
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement over the input tables that states its result."""
     out: dict[str, str] = {}
-    for module in (cleaning, pages, snapshots, registry, training, scoring):
+    for module in (cleaning, pages, snapshots, registry, training, scoring, ingest, snapshot_stream):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

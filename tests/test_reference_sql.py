@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from autolot.plans import cleaning, pages, registry, scoring, snapshots, training
+from autolot.plans import cleaning, ingest, pages, registry, scoring, snapshots, training
+from autolot.streaming import snapshots as snapshot_stream
 from autolot.plans.oracle import reference_sql
 from tests.compare import assert_same
 
@@ -15,6 +16,8 @@ QUERIES = {
     **{n: getattr(registry, n) for n in getattr(registry, "REFERENCE_SQL", {})},
     **{n: getattr(training, n) for n in getattr(training, "REFERENCE_SQL", {})},
     **{n: getattr(scoring, n) for n in getattr(scoring, "REFERENCE_SQL", {})},
+    **{n: getattr(ingest, n) for n in getattr(ingest, "REFERENCE_SQL", {})},
+    **{n: getattr(snapshot_stream, n) for n in getattr(snapshot_stream, "REFERENCE_SQL", {})},
 }
 
 
