@@ -195,3 +195,11 @@ REFERENCE_SQL.update({
     "pivot_specs": f"SELECT url, CAST(fetched_at AS TIMESTAMP) AS fetched_at, {_SPEC_COLS} FROM ({_PIVOT})",
     "extract_details": DETAILS_SQL,
 })
+
+# Snapshot rows of the pages before each section-day's first empty page.
+CUT_SNAPSHOT_SQL = f"""SELECT s.crawl_date, s.id, s.href, s.price, s.updated_at FROM (
+    SELECT url, crawl_date, {_CODE} AS id, CASE WHEN {_HAS_HREF} THEN {_BASE} || {_HREF} END AS href,
+           CASE WHEN {_HAS_PRICE} THEN {_PRICE} END AS price, strftime(crawl_date, '%Y-%m-%d') AS updated_at
+    FROM (SELECT url, crawl_date, unnest({_CARDS}) AS c FROM (SELECT DISTINCT ON (url, crawl_date) * FROM search_pages))
+    WHERE {_HAS_CODE}) s
+    WHERE EXISTS (SELECT 1 FROM ({REFERENCE_SQL['cut_at_empty_page']}) k WHERE k.url = s.url AND k.crawl_date = s.crawl_date)"""
