@@ -9,9 +9,9 @@ question, so documents are compared with *groups* of similar documents:
 2. Only a part of each set, its signature, is looked up.  Signatures are long
    enough that linked sets always share a few of their shingles, and hold
    shingles that are frequent in the corpus last.
-3. Sets that share signature shingles with the first or last set of a shingle's
-   list are compared with it, which gathers copies of one text into a group
-   without comparing them with each other.
+3. Each set is compared with a leader, of the first or last sets in its shingles'
+   lists the one it shares most with.  This gathers copies of one text into a
+   group without comparing them with each other.
 4. Each set that shares enough signature shingles with another group is
    looked up in the group's token union.  If even the union holds too few of
    its shingles, no member can be similar; else the group is opened and its
@@ -42,6 +42,8 @@ MAX_FREQUENT = 65_536
 #: Shingles in one block of a group, and queries compared with a block at once.
 BLOCK_SHINGLES = 400_000
 BLOCK_QUERIES = 2_000
+#: Rows of three numbers that are sent to every task at most (12 MB).
+MAX_BROADCAST = 500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -129,41 +131,42 @@ def _signatures(documents: DataFrame, key: str, text: str, width: int, percent:
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """The whole shingle sets of some nodes, read again from one document of each."""
+    """The whole shingle sets of some nodes, read again from one document of each.
+
+    ``nodes`` has ``key``, ``node`` and ``leader``.  While it is small, it is sent
+    to where the texts are; else texts and nodes are brought together by key.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1), width)
-            for low in range(0, len(sets), 500):
-                part = sets[low : low + 500]
-                yield pa.record_batch({"node": batch.column(0).slice(low, 500), "tokens": pa.array([s.tobytes() for s in part], pa.binary())})
-
-    chosen = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(nodes.select("key", "node"), "key")
-    # A key that several documents share can bring in another text: only the right set is kept.
-    def right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows(batches):
-            keep = [node == _set_id(np.frombuffer(t, np.uint64)) if t else False for node, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                sets = shingle_sets(part.column("text"), width)
+                # A key that several documents share can bring in another text.
+                right = [len(s) > 0 and _set_id(s) == node for s, node in zip(sets, part.column("node").to_pylist(), strict=True)]
+                yield pa.record_batch({
+                    "node": part.column("node"), "leader": part.column("leader"), "size": pa.array(map(len, sets), pa.int64()),
+                    "tokens": pa.array([s.tobytes() for s in sets], pa.binary())}).filter(pa.array(right, pa.bool_()))
 
-    return chosen.select("node", "text").mapInArrow(right, "node long, tokens binary").dropDuplicates(["node"])
+    chosen = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    few = nodes.count() <= MAX_BROADCAST
+    found = chosen.join(F.broadcast(nodes) if few else nodes, "key").select("node", "leader", "text")
+    return found.mapInArrow(rows, "node long, leader long, size long, tokens binary")
 
 
-def _open_groups(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
     """Links between query sets and the members of the groups they are matched with.
 
-    ``members`` has (group, node), ``queries`` (group, node).  A group is held in
+    Both have ``group``, ``node``, ``size`` and ``tokens``.  A group is held in
     blocks of bounded size; each keeps the union of its members' tokens.
     """
-    blocks = members.join(sets, "node").withColumn(
-        "size", F.length("tokens") / 8
-    )
-    weight = blocks.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    weight = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     load = queries.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
-    spread = weight.join(load, "group")
+    spread = materialize(weight.join(load, "group"), "spread")
     place = F.pmod(F.hash("node"), F.col("blocks")).alias("block")
     turn = F.pmod(F.hash("node"), F.col("turns")).alias("turn")
-    held = blocks.join(spread, "group").select(
+    held = members.join(spread, "group").select(
         "group", place, F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "node", "tokens")
-    asked = queries.join(sets, "node").join(spread, "group").select(
+    asked = queries.join(spread, "group").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), turn, "node", "tokens",
     ).toDF("asked_group", "asked_block", "asked_turn", "query", "shingles")
 
@@ -218,17 +221,22 @@ def near_duplicate_groups(
     enough = shared.groupBy("node", "size").count().where(F.col("count") >= _least_shared(F.col("size"), percent)).select("node")
     shared = materialize(shared.join(enough, "node", "left_semi"), "lists")
 
-    nodes = rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    sets = materialize(_sets_of(documents, nodes, key, text, width), "sets")
-
     leader = F.when(F.col("token") % 2 == 0, F.col("first")).otherwise(F.col("last"))
     tried = (
-        shared.select("node", "size", leader.alias("group")).where("node <> group")
-        .groupBy("group", "node", "size").count()
-        .where(F.col("count") * 4 >= _least_shared(F.col("size"), percent)).select("group", "node")
+        shared.select("node", "size", leader.alias("leader")).where("node <> leader")
+        .groupBy("leader", "node", "size").count()
+        .where(F.col("count") * 4 >= _least_shared(F.col("size"), percent))
+        .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     )
-    leaders = tried.select("group", F.col("group").alias("node")).distinct()
-    links = materialize(_open_groups(leaders, tried, sets, percent), "links")
+    nodes = rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    nodes = materialize(nodes.join(tried, "node", "left"), "nodes")
+    sets = materialize(_sets_of(documents, nodes, key, text, width), "sets")
+
+    sizes_and_tokens = ("node", "size", "tokens")
+    leaders = nodes.select(F.col("leader").alias("node")).distinct()
+    leaders = sets.join(leaders, "node", "left_semi").select(F.col("node").alias("group"), *sizes_and_tokens)
+    followers = sets.where("leader is not null").select(F.col("leader").alias("group"), *sizes_and_tokens)
+    links = materialize(_open_groups(leaders, followers, percent), "links")
 
     grouped = components(links)
     members = shared.join(grouped, "node", "left").select("token", "node", "size", F.coalesce("root", "node").alias("group"))
@@ -244,7 +252,8 @@ def near_duplicate_groups(
     )
     asked = materialize(asked, "asked")
     opened = members.select("group", "node").distinct().join(asked.select("group").distinct(), "group", "left_semi")
-    roots = components(links.unionByName(_open_groups(opened, asked, sets, percent)))
+    sets = sets.drop("leader")
+    roots = components(links.unionByName(_open_groups(opened.join(sets, "node"), asked.join(sets, "node"), percent)))
 
     found = rows.select("key", "size", "node").join(roots, "node", "left").select(
         "key", "size", F.coalesce("root", "node").alias("class"))
