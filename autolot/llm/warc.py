@@ -74,6 +74,8 @@ def _plain_record(data: bytes, at: int) -> Record:
     body = data.find(b"\r\n\r\n", at) + 4
     if body < 4:
         raise Damaged("headers without an end")
+    if _VERSION.search(data, at + 1, body):
+        raise Damaged("another record begins inside the headers")
     headers = _header_lines(data[at : body - 4])
     length = headers.get("content-length", "")
     if not re.fullmatch("[0-9]{1,18}", length):
