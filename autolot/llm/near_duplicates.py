@@ -13,7 +13,8 @@ question, so documents are compared with *groups* of similar documents:
    lists the one it shares most with.  This gathers copies of one text into a
    group without comparing them with each other.
 4. Each set that shares enough signature shingles with another group is
-   looked up in the group's token union.  If even the union holds too few of
+   looked up in the group's token union: first in the largest such group, then,
+   if groups are still apart, in all others.  If even the union holds too few of
    its shingles, no member can be similar; else the group is opened and its
    members are compared one by one.
 
@@ -36,11 +37,11 @@ from autolot.llm.words import BETWEEN_BLANKS, split_words, window_hashes
 
 #: Documents read to find frequent shingles.  They only decide the order of a
 #: signature's shingles, so that any sample gives the same links.
-SAMPLE_DOCUMENTS = 8_000
-#: Frequent shingles kept from that sample, sent to every task (0.5 MB).
-MAX_FREQUENT = 65_536
+SAMPLE_DOCUMENTS = 24_000
+#: Frequent shingles kept from that sample, sent to every task (2 MB).
+MAX_FREQUENT = 262_144
 #: Shingles in one block of a group, and queries compared with a block at once.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 1_000_000
 BLOCK_QUERIES = 2_000
 #: Rows of three numbers that are sent to every task at most (12 MB).
 MAX_BROADCAST = 500_000
@@ -80,13 +81,12 @@ def frequent_shingles(documents: DataFrame, text: str, width: int) -> np.ndarray
     sample = documents.select(F.col(text).alias("text")).sample(min(1.0, SAMPLE_DOCUMENTS / max(total, 1)), seed=7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(0), width)
-            tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            often = n > 1
-            yield pa.record_batch({"token": tokens[often].view(np.int64), "n": n[often].astype(np.int64)})
+        sets = [np.concatenate([*shingle_sets(batch.column(0), width), np.zeros(0, np.uint64)]) for batch in batches]
+        tokens, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        often = n > 1
+        yield pa.record_batch({"token": tokens[often].view(np.int64), "n": n[often].astype(np.int64)})
 
-    counted = sample.repartition(4).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = sample.repartition(3).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counted.where("n > 2").orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).toPandas()
     return top["token"].to_numpy(dtype=np.int64)[::-1].copy().view(np.uint64)
 
@@ -198,6 +198,27 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
     return held.groupBy("group", "block", "turn").cogroup(asked).applyInPandas(compare, "a long, b long")
 
 
+def _matches(shared: DataFrame, grouped: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members of all groups, and which sets have to be looked up in which other groups.
+
+    ``shared`` holds the signature shingles that several sets have.  Of two groups
+    with a shingle in common, the sets of the smaller one are looked up in the
+    larger; shingles that only one group has need no look.
+    """
+    lists = shared.join(grouped, "node", "left").select("token", "node", "size", F.coalesce("root", "node").alias("group"))
+    members = lists.select("group", "node").distinct()
+    lists = materialize(lists.join(members.groupBy("group").agg(F.count("*").alias("members")), "group"), "members")
+    several = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    lists = lists.join(several.select("token"), "token", "left_semi")
+    others = lists.select("token", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
+    asked = (
+        lists.join(others, "token").where("(members, group) < (others, other)")
+        .groupBy("other", "others", "node", "size").count()
+        .where(F.col("count") >= _least_shared(F.col("size"), percent))
+    )
+    return members, asked.select(F.col("other").alias("group"), F.col("others").alias("members"), "node", "count")
+
+
 def near_duplicate_groups(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -238,22 +259,15 @@ def near_duplicate_groups(
     followers = sets.where("leader is not null").select(F.col("leader").alias("group"), *sizes_and_tokens)
     links = materialize(_open_groups(leaders, followers, percent), "links")
 
-    grouped = components(links)
-    members = shared.join(grouped, "node", "left").select("token", "node", "size", F.coalesce("root", "node").alias("group"))
-    sizes = members.select("group", "node").distinct().groupBy("group").agg(F.count("*").alias("members"))
-    members = materialize(members.join(sizes, "group"), "members")
-    groups = members.groupBy("token", "group", "members").agg(F.lit(1).alias("one")).drop("one")
-    several = groups.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    groups = groups.join(several, "token", "left_semi").select("token", F.col("group").alias("other"), F.col("members").alias("others"))
-    asked = (
-        members.join(groups, "token").where("(members, group) < (others, other)")
-        .groupBy("other", "node", "size").count()
-        .where(F.col("count") >= _least_shared(F.col("size"), percent)).select(F.col("other").alias("group"), "node")
-    )
-    asked = materialize(asked, "asked")
-    opened = members.select("group", "node").distinct().join(asked.select("group").distinct(), "group", "left_semi")
     sets = sets.drop("leader")
-    roots = components(links.unionByName(_open_groups(opened.join(sets, "node"), asked.join(sets, "node"), percent)))
+    for every in (False, True):
+        members, asked = _matches(shared, components(links), percent)
+        if not every:  # first the largest group that a set may belong to: most sets need no other
+            asked = asked.groupBy("node").agg(F.max_by("group", F.struct("members", "count", "group")).alias("group"))
+        asked = materialize(asked.select("group", "node"), "asked")
+        opened = members.join(asked.select("group").distinct(), "group", "left_semi")
+        links = materialize(links.unionByName(_open_groups(opened.join(sets, "node"), asked.join(sets, "node"), percent)), "links")
+    roots = components(links)
 
     found = rows.select("key", "size", "node").join(roots, "node", "left").select(
         "key", "size", F.coalesce("root", "node").alias("class"))
