@@ -1,11 +1,12 @@
 """Text expressions: stripping, digit extraction, entity decoding, formatting.
 
-All of them are built-in Spark expressions, so they stay inside
-whole-stage code generation.
+All of them are built-in Spark expressions, evaluated in the JVM.
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,51 +34,56 @@ def first_digit_run(c: Column) -> Column:
     return F.regexp_substr(c, F.lit("[0-9]+")).try_cast("bigint")
 
 
-# Named character references decoded in page text, and the characters they stand for.
-_ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-    ("&apos;", "'"), ("&nbsp;", " "), ("&rsaquo;", "›"),
-    ("&lsaquo;", "‹"), ("&ndash;", "–"), ("&mdash;", "—"),
-    ("&amp;", "&"),
-)
+# One character reference, or text up to the next one.
+_PIECES = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
+
+
+def _named_references() -> Column:
+    """Map of all standard named references (``&eacute;``) to their characters."""
+    pairs = [f"&{name}\x02{text}" for name, text in sorted(html5.items()) if name.endswith(";")]
+    return F.str_to_map(F.lit("\x01".join(pairs)), F.lit("\x01"), F.lit("\x02"))
 
 
 def _code_point_text(code: Column) -> Column:
     """The character of a numeric reference body ('273' or 'x1EA1'), via its UTF-16 code units."""
     hexa = F.lower(code).startswith("x")
-    cp = F.when(hexa, F.conv(F.substring(code, 2, 16), 16, 10)).otherwise(code).try_cast("bigint")
+    number = F.regexp_replace(code, "^[xX]?0*(?=.)", "")
+    cp = F.when(F.length(number) > 8, F.lit(None)).when(hexa, F.conv(number, 16, 10)).otherwise(number).try_cast("bigint")
     v = cp - F.lit(0x10000)
     pair = F.concat(F.hex(F.lit(0xD800) + F.shiftright(v, 10)), F.hex(F.lit(0xDC00) + v.bitwiseAND(F.lit(0x3FF))))
     units = F.when(cp < 0x10000, F.lpad(F.hex(cp), 4, "0")).otherwise(pair)
     return F.when((cp > 0) & (cp <= 0x10FFFF), F.decode(F.unhex(units), "UTF-16BE"))
 
 
-def decode_numeric_references(c: Column) -> Column:
-    """Decode ``&#NNN;`` and ``&#xHHHH;`` references; malformed ones stay as written."""
-    codes = F.array_distinct(F.regexp_extract_all(c, F.lit("&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), 1))
-    return F.aggregate(codes, c, lambda acc, code: F.coalesce(
-        F.replace(acc, F.concat(F.lit("&#"), code, F.lit(";")), _code_point_text(code)), acc))
+def _decode_piece(piece: Column) -> Column:
+    numeric = _code_point_text(F.regexp_extract(piece, "^&#(.*);$", 1))
+    named = F.try_element_at(_named_references(), piece)
+    return (F.when(F.startswith(piece, F.lit("&#")), F.coalesce(numeric, piece))
+            .when(F.startswith(piece, F.lit("&")), F.coalesce(named, piece)).otherwise(piece))
 
 
 def _decode_value(x: Column) -> Column:
-    out = F.when(F.contains(x, F.lit("&#")), decode_numeric_references(x)).otherwise(x)
-    for entity, char in _ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.when(F.contains(x, F.lit("&")), out).otherwise(x)
+    pieces = F.transform(F.regexp_extract_all(x, F.lit(_PIECES), 0), _decode_piece)
+    return F.when(F.contains(x, F.lit("&")), F.array_join(pieces, "")).otherwise(x)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode numeric references and the common named entities.
-
-    ``&amp;`` is decoded last, so an escaped reference such as
-    ``&amp;#39;`` stays literal text.  Text without ``&`` (nearly all of
-    it) skips the decoding.  The input is bound once as a lambda variable,
-    so an expensive input expression is not evaluated again for each use
-    (Spark does not share repeated subexpressions inside array lambdas).
+    """Decode numeric and named character references, each exactly once.
+
+    What a reference stands for isn't decoded again, so ``&amp;lt;`` gives
+    ``&lt;``; unknown or malformed references stay as written.  Text without
+    ``&`` (nearly all of it) skips the decoding.  The input is bound once as
+    a lambda variable, so an expensive input expression is not evaluated
+    again for each use (Spark does not share repeated subexpressions inside
+    array lambdas).
     """
     return F.get(F.transform(F.array(c), _decode_value), 0)
 
 
 def format_thousands(c: Column) -> Column:
-    """Truncate toward zero and write with ',' between groups of three digits."""
-    return F.format_number(c.try_cast("double").try_cast("bigint"), 0)
+    """Truncate toward zero and write with ',' between groups of three digits.
+
+    Whole numbers are written digit by digit, also those that a double can't hold.
+    """
+    whole = F.regexp_like(c.cast("string"), F.lit(r"^-?[0-9]+\z"))
+    return F.format_number(F.when(whole, c.try_cast("bigint")).otherwise(c.try_cast("double").try_cast("bigint")), 0)

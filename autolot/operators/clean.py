@@ -8,6 +8,7 @@ write.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,21 @@ def quantity(c: Column) -> Column:
 
 
 def local_date(c: Column, fmt: str = presets.PUBLISHED_DATE_FORMAT) -> Column:
-    """Day-first date text to a timestamp at midnight; invalid text is NULL."""
-    return F.try_to_timestamp(c, F.lit(fmt))
+    """Day-first date text to a timestamp at midnight; invalid text is NULL.
+
+    The text has one or two digits where ``fmt`` has a day or month, and four
+    for the year; the date parser alone would take more, and signs.
+    """
+    shape = re.sub("[a-zA-Z]+", lambda part: "[0-9]{4}" if part[0][0] == "y" else "[0-9]{1,2}", fmt)
+    return F.when(F.regexp_like(c, F.lit(rf"^{shape}\z")), F.try_to_timestamp(c, F.lit(fmt)))
 
 
 def iso_timestamp(c: Column) -> Column:
-    """ISO date or date-time text to a timestamp; unparseable text is NULL."""
-    return F.try_to_timestamp(c)
+    """ISO date or date-time text to a timestamp; unparseable text is NULL.
+
+    A text has to begin with the date: a time alone would be taken as today's.
+    """
+    return F.when(F.regexp_like(c.cast("string"), F.lit("^[0-9]{4}-[0-9]{2}-[0-9]{2}")), F.try_to_timestamp(c))
 
 
 def gazetteer_match(c: Column, names: Sequence[str] = presets.HANOI_DISTRICTS) -> Column:

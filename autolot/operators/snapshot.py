@@ -171,14 +171,14 @@ def change_counts(state: DataFrame, snapshot: DataFrame, key: str = "id", by: Se
     """Cards crawled, distinct new keys and rows stored after the merge (per ``by`` group).
 
     ``stored`` is the state's row count plus the rows the merge appends.
+    Cards without a key count as none, but their group keeps its row.
     """
-    snap = snapshot.filter(F.col(key).isNotNull())
     known = state_keys(state, key).withColumn("_known", F.lit(True))
-    flagged = snap.join(known, key, "left")
+    flagged = snapshot.join(known, key, "left")
     stored_before = state.count()
-    is_new = F.col("_known").isNull()
+    is_new = F.col(key).isNotNull() & F.col("_known").isNull()
     counts = flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("crawled"),
+        F.count(key).alias("crawled"),
         F.count_distinct(F.when(is_new, F.col(key))).alias("created"),
         F.count_if(is_new).alias("_appended"),
     )

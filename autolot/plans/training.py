@@ -220,7 +220,7 @@ def train_models(spark: SparkSession, sets: DataFrame, versions: DataFrame, root
             whole = models.with_model(prep, make(label=label).fit(train))
             whole.write().save(path)
         except Exception as error:
-            skipped.append({"model_name": name, "error": f"{type(error).__name__}: {error}"[:2000]})
+            skipped.append({"model_name": name, "error": f"{type(error).__name__}: {error}"})
             continue
         runs.append((family, version, name, run_id, path))
         if fitted is not None:
