@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"autolot-{args.job}").getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")  # the tables' times are UTC
     result = JOBS[args.job](spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
