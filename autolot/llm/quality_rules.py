@@ -141,4 +141,8 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
         verdict = F.when(rule.rejects, False).otherwise(verdict)
     base = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     judged = _measured(documents, text).withColumn("base_failed", base)
-    return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(verdict, F.lit(True)))).drop("text", "n_lines")
+    kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(verdict, F.lit(True)))
+    # Always true, but unlike ``kept`` alone a filter on it isn't pushed below the steps that
+    # count repeated words.  There it would compute each step again for each word of the next.
+    above = F.monotonically_increasing_id() >= 0
+    return judged.withColumn("kept", kept & above).drop("text", "n_lines")
