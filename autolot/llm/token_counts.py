@@ -52,17 +52,17 @@ def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         marks = mark if place == 0 else marks & mark
     after = np.flatnonzero(marks) + 3 if len(raw) > 2 else np.zeros(0, np.int64)
     cut[after[after < len(raw)]] = False
-    begins = starts[:-1][np.diff(starts) > 0]
+    filled = np.diff(starts) > 0
+    begins = starts[:-1][filled]
     cut[begins] = False
+    cut[starts[1:][filled] - 1] = False  # a last space has no part to stand before
     kept = raw[~cut]
     removed = np.concatenate([[0], np.cumsum(cut)])
-    shifted = starts - removed[starts]
     places = np.flatnonzero(cut)
     offsets = np.sort(np.concatenate([places - removed[places], begins - removed[begins], [len(kept)]]), kind="stable")
     parts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(kept)])
     # Parts before each text: its own begin plus the cuts and begins before it.
     first = removed[starts] + np.searchsorted(begins, starts, "left")
-    del shifted
     return parts, first
 
 
