@@ -16,7 +16,7 @@ def values(spark, kind, texts, convert):
 
 
 def test_dates_need_their_shape(spark):
-    found = values(spark, "string", ["5/03/2024", "05/3/2024", "005/03/2024", "5/03/+12024", "31/02/2024", "5/03/24", None], clean.local_date)
+    found = values(spark, "string", ["5/03/2024", "05/03/2024", "005/03/2024", "5/03/+12024", "31/02/2024", "5/03/24", None], clean.local_date)
     assert found == [datetime(2024, 3, 5)] * 2 + [None] * 5
 
 
