@@ -198,25 +198,40 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
     return held.groupBy("group", "block", "turn").cogroup(asked).applyInPandas(compare, "a long, b long")
 
 
-def _matches(shared: DataFrame, grouped: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Members of all groups, and which sets have to be looked up in which other groups.
+def _group_lists(shared: DataFrame, grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of all groups, and the signature shingles that several groups have.
 
-    ``shared`` holds the signature shingles that several sets have.  Of two groups
-    with a shingle in common, the sets of the smaller one are looked up in the
-    larger; shingles that only one group has need no look.
+    ``shared`` holds the signature shingles that several sets have; those that
+    only one group has need no look.
     """
     lists = shared.join(grouped, "node", "left").select("token", "node", "size", F.coalesce("root", "node").alias("group"))
     members = lists.select("group", "node").distinct()
     lists = materialize(lists.join(members.groupBy("group").agg(F.count("*").alias("members")), "group"), "members")
     several = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    lists = lists.join(several.select("token"), "token", "left_semi")
+    return members, lists.join(several.select("token"), "token", "left_semi")
+
+
+def _one_group_each(lists: DataFrame, rank: Column) -> DataFrame:
+    """For each set, one other group to look it up in.
+
+    Each shingle names the highest of its groups by ``rank``, and each set takes
+    the group that most of its shingles name.  So there are never more rows than
+    shingles, however many sets share one.
+    """
+    named = lists.groupBy("token").agg(F.max_by("group", F.struct(rank, "group")).alias("other"))
+    counts = lists.join(named, "token").where("group <> other").groupBy("node", "other").count()
+    return counts.groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("group"))
+
+
+def _all_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """For each set, all larger groups that share enough shingles with it."""
     others = lists.select("token", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
-    asked = (
+    return (
         lists.join(others, "token").where("(members, group) < (others, other)")
-        .groupBy("other", "others", "node", "size").count()
+        .groupBy("other", "node", "size").count()
         .where(F.col("count") >= _least_shared(F.col("size"), percent))
+        .select(F.col("other").alias("group"), "node")
     )
-    return members, asked.select(F.col("other").alias("group"), F.col("others").alias("members"), "node", "count")
 
 
 def near_duplicate_groups(
@@ -260,11 +275,10 @@ def near_duplicate_groups(
     links = materialize(_open_groups(leaders, followers, percent), "links")
 
     sets = sets.drop("leader")
-    for every in (False, True):
-        members, asked = _matches(shared, components(links), percent)
-        if not every:  # first the largest group that a set may belong to: most sets need no other
-            asked = asked.groupBy("node").agg(F.max_by("group", F.struct("members", "count", "group")).alias("group"))
-        asked = materialize(asked.select("group", "node"), "asked")
+    # Looking each set up in one large group first joins most groups, and leaves few for the full look.
+    for rank in (F.col("members"), None):
+        members, lists = _group_lists(shared, components(links))
+        asked = materialize(_all_groups(lists, percent) if rank is None else _one_group_each(lists, rank), "asked")
         opened = members.join(asked.select("group").distinct(), "group", "left_semi")
         links = materialize(links.unionByName(_open_groups(opened.join(sets, "node"), asked.join(sets, "node"), percent)), "links")
     roots = components(links)
