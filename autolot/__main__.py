@@ -12,11 +12,16 @@ import argparse
 from pyspark.sql import SparkSession
 
 from autolot.plans import cleaning, ingest, registry, scoring, training
+from autolot.streaming import snapshots
+
+#: Jobs that go on from what an earlier run left in the same ``--root``.
+RESUMABLE = ("ingest", "replay", "change-report", "merge-stream")
 
 JOBS = {
     "ingest": ingest.daily_ingest,
     "replay": ingest.snapshot_replay,
     "change-report": ingest.daily_change_report,
+    "merge-stream": snapshots.merge_snapshot_stream,
     "warehouse": cleaning.clean_warehouse,
     "districts": cleaning.live_listings_by_district,
     "training-set": cleaning.prepare_training_set,
@@ -32,10 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--root", help="lasting work folder; the next run with it applies only new or changed days")
     args = parser.parse_args(argv)
+    if args.root and args.job not in RESUMABLE:
+        parser.error(f"--root is for {', '.join(RESUMABLE)}")
     spark = SparkSession.builder.appName(f"autolot-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")  # the tables' times are UTC
-    result = JOBS[args.job](spark, args.data)
+    result = JOBS[args.job](spark, args.data, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
