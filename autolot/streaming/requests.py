@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from autolot.operators import requests
-from autolot.plans.scoring import resolve_model, score_raw_listings, trained_candidate
-from autolot.plans.tables import table
-from autolot.sources.files import append_partitions, read_table, stream_source_path, table_path
+from autolot.plans.scoring import score_raw_listings, scoring_model
+from autolot.sources.files import append_partitions, stream_source_path, table_path
 from autolot.workspace import Journal, new_run_dir
 
 ANSWER_SCHEMA = StructType([StructField("request_id", LongType()), StructField("prediction", DoubleType()),
@@ -64,12 +63,9 @@ def answers(spark: SparkSession, root: str, key: str = "request_id") -> DataFram
 
 def score_requests_stream(spark: SparkSession, data_dir: str, model_ref: str | None = None,
                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Price the stored requests as a stream with the trained candidate model."""
+    """Price the stored requests as a stream; ``model_ref`` as in ``score_requests_batch``."""
     root = new_run_dir(spark, "request_stream")
-    runs, candidate = trained_candidate(spark, data_dir, f"{root}/training")
-    history = read_table(spark, f"{root}/training/model_versions")
-    model = PipelineModel.load(resolve_model(spark, history, model_ref or candidate,
-                                             table(spark, data_dir, "model_aliases")))
+    model = scoring_model(spark, data_dir, f"{root}/training", model_ref)
     path = table_path(data_dir, "price_requests")
     schema = spark.read.parquet(path).schema
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger) \
