@@ -204,7 +204,8 @@ def _group_lists(shared: DataFrame, grouped: DataFrame) -> tuple[DataFrame, Data
     ``shared`` holds the signature shingles that several sets have; those that
     only one group has need no look.
     """
-    lists = shared.join(grouped, "node", "left").select("token", "node", "size", F.coalesce("root", "node").alias("group"))
+    lists = shared.join(grouped, "node", "left").select(
+        "token", "node", "size", "reach", F.coalesce("root", "node").alias("group"))
     members = lists.select("group", "node").distinct()
     lists = materialize(lists.join(members.groupBy("group").agg(F.count("*").alias("members")), "group"), "members")
     several = lists.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -224,13 +225,21 @@ def _one_group_each(lists: DataFrame, rank: Column) -> DataFrame:
 
 
 def _all_groups(lists: DataFrame, percent: int) -> DataFrame:
-    """For each set, all larger groups that share enough shingles with it."""
-    others = lists.select("token", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
+    """For each set, all larger groups that can hold a set linked with it.
+
+    All sets list their shingles in one order.  So if a shingle is the first that
+    two sets share, both share at most what follows it in the shorter rest.
+    ``reach`` is ``percent`` times the size of the largest set that can still be
+    linked then.  Passages that many texts hold stand last in the order, and so
+    don't bring together texts that share little else.
+    """
+    others = lists.groupBy("token", F.col("group").alias("other"), F.col("members").alias("others")).agg(
+        F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
     return (
-        lists.join(others, "token").where("(members, group) < (others, other)")
-        .groupBy("other", "node", "size").count()
-        .where(F.col("count") >= _least_shared(F.col("size"), percent))
-        .select(F.col("other").alias("group"), "node")
+        lists.join(others, "token")
+        .where("(members, group) < (others, other)")
+        .where((F.col("reach") >= F.col("smallest") * percent) & (F.col("farthest") >= F.col("size") * percent))
+        .select(F.col("other").alias("group"), "node").distinct()
     )
 
 
@@ -251,9 +260,10 @@ def near_duplicate_groups(
     as they occur.  Other columns are ignored.
     """
     rows = materialize(_signatures(documents, key, text, width, percent), "signatures")
-    lists = rows.select("node", "size", F.explode("signature").alias("token"))
+    lists = rows.select("node", "size", F.posexplode("signature").alias("at", "token"))
+    reach = (F.col("size") * 100 - F.col("at") * (100 + percent)).alias("reach")
     whole = F.min("node").over(_by("token")).alias("first"), F.max("node").over(_by("token")).alias("last")
-    shared = lists.select("token", "node", "size", *whole).where("first < last").distinct()
+    shared = lists.select("token", "node", "size", reach, *whole).where("first < last").distinct()
     enough = shared.groupBy("node", "size").count().where(F.col("count") >= _least_shared(F.col("size"), percent)).select("node")
     shared = materialize(shared.join(enough, "node", "left_semi"), "lists")
 
