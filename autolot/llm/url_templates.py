@@ -19,7 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A depth of a host's paths is variable if it has more distinct segments than
+from autolot.llm.storage import materialize
+
+#: What follows a branch is variable if it has more distinct segments than
 #: ``FIXED_SEGMENTS`` and more than one per ``URLS_PER_SEGMENT`` urls.
 FIXED_SEGMENTS = 8
 URLS_PER_SEGMENT = 20
@@ -79,16 +81,23 @@ def _segments(path: Column) -> Column:
 def _templates(counted: DataFrame) -> DataFrame:
     """Add each row's ``template``: its segments, the variable ones as ``*``.
 
-    ``counted`` has one row per host and ``segments``, with ``urls``.
+    ``counted`` has one row per host and ``segments``, with ``urls``.  The trees are
+    gone through from the root down: branches that a wildcard joins are one branch
+    below it.  Depths at which every host has few segments can't vary and are left out.
     """
-    depths = counted.select("host", "urls", F.posexplode("segments").alias("depth", "segment"))
-    distinct = depths.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("urls"))
+    steps = counted.select("host", F.posexplode("segments").alias("depth", "segment")).distinct()
+    wide = steps.groupBy("host", "depth").agg(F.count("*").alias("n")).where(F.col("n") > FIXED_SEGMENTS)
     varies = (F.count("*") > FIXED_SEGMENTS) & (F.count("*") * URLS_PER_SEGMENT > F.sum("urls"))
-    varied = distinct.groupBy("host", "depth").agg(varies.alias("varies")).where("varies")
-    varied = varied.groupBy("host").agg(F.collect_set("depth").alias("varied"))
-    mark = F.transform("segments", lambda part, i: F.when(F.array_contains("varied", i), F.lit("*")).otherwise(part))
-    return counted.join(varied, "host", "left").withColumn(
-        "template", F.concat(F.lit("/"), F.array_join(F.when(F.col("varied").isNull(), F.col("segments")).otherwise(mark), "/"))).drop("varied")
+    placed = counted.withColumn("template", F.col("segments"))
+    for depth in sorted(row["depth"] for row in wide.select("depth").distinct().collect()):
+        placed = placed.withColumn("parent", F.slice("template", 1, depth))
+        below = placed.where(F.size("template") > depth).groupBy("host", "parent", F.get("template", F.lit(depth)).alias("segment"))
+        varied = below.agg(F.sum("urls").alias("urls")).groupBy("host", "parent").agg(varies.alias("varies")).where("varies")
+        mark = F.concat("parent", F.array(F.lit("*")), F.slice("template", depth + 2, F.size("template")))
+        marked = F.when(F.col("varies") & (F.size("template") > depth), mark).otherwise(F.col("template"))
+        placed = placed.join(varied, ["host", "parent"], "left").withColumn("template", marked).drop("parent", "varies")
+        placed = materialize(placed, "url_branches")
+    return placed.withColumn("template", F.concat(F.lit("/"), F.array_join("template", "/")))
 
 
 def _merged(templates: DataFrame) -> DataFrame:
@@ -116,7 +125,7 @@ def template_verdicts(counted: DataFrame) -> DataFrame:
     ``labelled`` and of ``blocked`` ones.  Returns ``host``, ``segments``,
     ``template``, ``purity`` (the smoothed share of blocked urls) and ``rejected``.
     """
-    placed = _templates(counted)
+    placed = _templates(materialize(counted, "url_forms"))
     sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
     templates = placed.groupBy("host", "template").agg(*sums)
     # Templates of all hosts that begin with the same segment have the same form.

@@ -169,3 +169,15 @@ def test_url_verdicts_follow_rules_and_templates(spark):
     assert (found[40]["host"], found[40]["path"], found[40]["rule"]) == ("a.org", "/news/0", "a.org/")
     assert found[len(urls) - 1]["rule"] is None and found[len(urls) - 2]["rule"] is None
     assert found[len(urls) - 6]["host"] == "" == found[len(urls) - 4]["path"]
+
+
+def test_url_templates_differ_between_branches(spark):
+    """Whether segments vary is decided for each branch, below wildcards for all that they join."""
+    names = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    urls = [f"http://a.org/blog/{name}{tail}" for name in names for tail in "uvwxy"]
+    urls += [f"http://a.org/docs/{part}/{n}" for part in ("private", "public") for n in range(10, 21)]
+    urls += ["http://b.org/go/in"] * 3000 + [f"http://b.org/tag/{name}" for name in names] + [f"http://b.org/by/{name}/{name}" for name in names]
+    rules = [UrlRule("block", "a.org/docs/private/1"), UrlRule("allow", "a.org/docs/public/1")]
+    rows = judge_urls(spark.createDataFrame([(i, u, "x", "") for i, u in enumerate(urls)], PAGES), rules).collect()
+    assert {r["template"] for r in rows} == {"/blog/*", "/docs/private/0", "/docs/public/0", "/go/in", "/tag/*", "/by/*/*"}
+    assert {r["path"]: r["verdict"] for r in rows if r["path"].endswith("/20")} == {"/docs/private/20": "block", "/docs/public/20": "allow"}
