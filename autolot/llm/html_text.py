@@ -30,6 +30,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that are never shown, with all they hold.
 HIDDEN = frozenset("head script style title template noscript iframe noembed noframes object svg math audio video canvas datalist".split())
+#: Elements that may stand in a head; any other start tag ends it, as text does.
+HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: Elements that begin and end a line, and those with a blank line around them.
 BLOCK = frozenset("address article aside body center dd details dialog dir div dt fieldset figcaption figure footer form header hgroup html legend li main nav optgroup option search section summary tr caption".split())
 SPACED = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
@@ -126,6 +128,8 @@ class Page:
         self.open = [Element("", self.root)]
 
     def text(self, raw: str) -> None:
+        if self.open[-1].name == "head" and raw and not raw.isspace():
+            self._close()
         here = self.open[-1]
         if here.hidden or not raw or (here.rows is not None and raw.isspace()):
             return
@@ -149,6 +153,8 @@ class Page:
         return None
 
     def start(self, name: str, raw: str) -> None:
+        if self.open[-1].name == "head" and name not in HEAD:
+            self._close()
         if name in ENDS and (at := self._nearest(*ENDS[name])) is not None:
             self._close_from(at)
         elif (name in SPACED or name in BLOCK) and (at := self._nearest({"p"}, WALLS | {"button"})) is not None:

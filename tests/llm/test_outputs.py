@@ -140,6 +140,8 @@ def test_conversation_digests(spark):
     ("<table><tr><th>long name<th>n<tr><td>a<td>22</table>", "long name | n\na         | 22"),
     ("<title>no</title><script>'</p>'</script><p hidden>no</p><p style='display: none'>no<b>no</b></p>a &amp; b<!-- no -->", "a & b"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<b>a</i></b></div> b", "a b"), ("<p title='>'>a", "a"), ("a < b", "a < b"),
+    ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head>\n<meta charset=utf-8><style>no</style>\ntext <b>b</b>", "text b"),
+    ("<head><noscript><img>no</noscript><title>no</title></head>a", "a"),
 ])
 def test_page_text(page, text):
     assert render(page) == text
