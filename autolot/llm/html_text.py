@@ -159,8 +159,11 @@ class Page:
             self._close_from(at)
         elif (name in SPACED or name in BLOCK) and (at := self._nearest({"p"}, WALLS | {"button"})) is not None:
             self._close_from(at)
-        if name in ("td", "th") and self._nearest({"tr"}, {"table"}) is None and self._nearest({"table"}, set()) is not None:
-            self.start("tr", "")
+        if name in ("td", "th"):
+            if self._nearest({"table"}, set()) is None:
+                return  # outside tables, browsers ignore the tag and show the text
+            if self._nearest({"tr"}, {"table"}) is None:
+                self.start("tr", "")
         if name == "br":
             self.open[-1].flow.parts.append(1)
             return

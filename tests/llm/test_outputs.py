@@ -142,6 +142,7 @@ def test_conversation_digests(spark):
     ("<pre>a\n  b</pre>", "a\n  b"), ("<b>a</i></b></div> b", "a b"), ("<p title='>'>a", "a"), ("a < b", "a < b"),
     ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head>\n<meta charset=utf-8><style>no</style>\ntext <b>b</b>", "text b"),
     ("<head><noscript><img>no</noscript><title>no</title></head>a", "a"),
+    ("<div><td>text</td></div>", "text"), ("<tr><th>a</th> <td>b</td></tr>c", "a b\nc"), ("<p hidden><td>no</p>a", "a"),
 ])
 def test_page_text(page, text):
     assert render(page) == text
