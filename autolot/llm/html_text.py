@@ -25,13 +25,21 @@ _SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 
 #: Elements without content.
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that are never shown, with all they hold.
-HIDDEN = frozenset("head script style title template noscript iframe noembed noframes object svg math audio video canvas datalist".split())
+HIDDEN = frozenset("head script style title template noscript iframe noembed noframes audio video canvas datalist".split())
 #: Elements that may stand in a head; any other start tag ends it, as text does.
 HEAD = frozenset("base link meta noframes noscript script style template title".split())
+#: Elements of svg drawings that aren't drawn where they stand, with all they hold.
+UNDRAWN = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
+#: Elements of drawings and formulas of which only the first child is shown.
+FIRST_ONLY = frozenset("maction semantics switch".split())
+#: Elements whose start tag ends an open drawing.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split())
 #: Elements that begin and end a line, and those with a blank line around them.
 BLOCK = frozenset("address article aside body center dd details dialog dir div dt fieldset figcaption figure footer form header hgroup html legend li main nav optgroup option search section summary tr caption".split())
 SPACED = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
@@ -93,6 +101,8 @@ class Element:
     verbatim: bool = False
     rows: list[list[str]] | None = None
     number: int | None = None
+    #: ``math``, ``svg`` (whose text isn't drawn), ``text`` (in a drawing), or empty for HTML.
+    within: str = ""
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -131,7 +141,7 @@ class Page:
         if self.open[-1].name == "head" and raw and not raw.isspace():
             self._close()
         here = self.open[-1]
-        if here.hidden or not raw or (here.rows is not None and raw.isspace()):
+        if here.hidden or here.within == "svg" or not raw or (here.rows is not None and raw.isspace()):
             return
         text = html.unescape(raw) if "&" in raw else raw
         if "\x01" in text or "\x02" in text:  # these mark finished white space here
@@ -143,6 +153,8 @@ class Page:
     def _break(self, name: str) -> None:
         if name in SPACED or name in BLOCK:
             self.open[-1].flow.parts.append(2 if name in SPACED else 1)
+        elif name in ("text", "foreignobject") and self.open[-1].within == "svg" and not self.open[-1].hidden:
+            self.open[-1].flow.parts.append(1)
 
     def _nearest(self, names: set[str] | frozenset[str], walls: set[str] | frozenset[str]) -> int | None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -155,6 +167,8 @@ class Page:
     def start(self, name: str, raw: str) -> None:
         if self.open[-1].name == "head" and name not in HEAD:
             self._close()
+        while self.open[-1].within in ("svg", "text") and name in ENDS_DRAWING:
+            self._close()
         if name in ENDS and (at := self._nearest(*ENDS[name])) is not None:
             self._close_from(at)
         elif (name in SPACED or name in BLOCK) and (at := self._nearest({"p"}, WALLS | {"button"})) is not None:
@@ -188,7 +202,31 @@ class Page:
         if name in ("td", "th"):
             span = attributes.get("colspan", "")
             element.number = min(int(span), MAX_SPAN) if re.fullmatch("[0-9]{1,9}", span) else 1
+        foreign = above.within or name in ("math", "svg")
+        if foreign:
+            self._place(element, above, attributes)
         self.open.append(element)
+        if foreign and raw.endswith("/"):
+            self._close()
+
+    @staticmethod
+    def _place(element: Element, above: Element, attributes: dict[str, str]) -> None:
+        """Say what an element of a drawing or formula holds, and whether it is shown."""
+        name, drawn = element.name, above.within in ("svg", "text")
+        if name in ("math", "svg"):
+            element.within = name
+        elif drawn and name in ("foreignobject", "desc", "title"):
+            element.within = ""
+        else:
+            element.within = "text" if drawn and name == "text" else above.within
+        if above.within and above.name in FIRST_ONLY:
+            element.hidden |= above.number is not None
+            above.number = 1
+        if drawn:
+            element.hidden |= name in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") in ("hidden", "collapse")
+            if name == "tspan" and not element.hidden and ("x" in attributes or "y" in attributes):
+                above.flow.parts.append(1)
+        element.hidden |= name == "mphantom"
 
     def _close(self) -> None:
         element = self.open.pop()
@@ -243,13 +281,17 @@ def render(page: str) -> str:
             break
         at = token.end()
         if not token[2]:
+            if tree.open[-1].within and page.startswith("<![CDATA[", token.start()):
+                end = page.find("]]>", token.start())
+                tree.text(page[token.start() + 9 : end if end >= 0 else len(page)].replace("&", "&amp;"))
+                at = end + 3 if end >= 0 else len(page)
             continue
         name = token[2].lower()
         if token[1]:
             tree.end(name)
             continue
         tree.start(name, token[3])
-        if name in RAW:
+        if name in RAW and tree.open[-1].name == name:
             close = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(page, at)
             end = close.start() if close else len(page)
             tree.text(page[at:end])

@@ -143,6 +143,10 @@ def test_conversation_digests(spark):
     ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<head>\n<meta charset=utf-8><style>no</style>\ntext <b>b</b>", "text b"),
     ("<head><noscript><img>no</noscript><title>no</title></head>a", "a"),
     ("<div><td>text</td></div>", "text"), ("<tr><th>a</th> <td>b</td></tr>c", "a b\nc"), ("<p hidden><td>no</p>a", "a"),
+    ("<div>a<svg/>b<math/>c</div>d", "abc\nd"), ("<object data=x><param name=y>other <b>text</b></object>", "other text"),
+    ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math>", "x=2"),
+    ("<svg><title/><style>no</style><defs><text>no</text></defs><g>no<text>a<tspan>b</tspan></text><path/><text>c</text></g></svg>d", "ab\nc\nd"),
+    ("a<svg><path/></svg>b", "ab"), ("<svg><foreignObject><p>a</p></foreignObject></svg>", "a"), ("<svg><path><p>a", "a"), ("<svg><text><![CDATA[a > b]]></text></svg>", "a > b"),
 ])
 def test_page_text(page, text):
     assert render(page) == text
