@@ -3,17 +3,19 @@
 An archive is a row of records, each compressed by itself (or not at all).  The
 reader checks every record: its compression, version line, headers, length and
 digests.  Where a check fails, it looks for the next place at which a whole and
-valid record begins, goes on there, and reports the bytes between as a gap.
+valid record begins, goes on there, and reports the bytes between as a gap.  The
+same is done inside compressed members that hold several records.
 """
 
 from __future__ import annotations
 
 import base64
+import contextlib
 import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -41,7 +43,10 @@ class Damaged(ValueError):
 
 @dataclass
 class Record:
-    """One record of an archive; ``kind`` is gap for bytes that are in no valid record."""
+    """One record of an archive; ``kind`` is gap for bytes that are in no valid record.
+
+    What is inside a compressed member has the member's ``begin`` and ``end``.
+    """
 
     begin: int
     end: int
@@ -50,6 +55,8 @@ class Record:
     payload: bytes | None = None
     payload_bytes: int | None = None
     problem: str | None = None
+    #: Whether a digest of its own confirms the content.
+    confirmed: bool = False
 
 
 def digest(data: bytes) -> str:
@@ -87,7 +94,7 @@ def _plain_record(data: bytes, at: int) -> Record:
     stated = headers.get("warc-block-digest", "")
     if stated.startswith("sha1:") and stated != f"sha1:{digest(block)}":
         raise Damaged("the block's digest is another")
-    record = Record(at, end + 4, headers.get("warc-type", ""), headers, block, len(block))
+    record = Record(at, end + 4, headers.get("warc-type", ""), headers, block, len(block), confirmed=stated.startswith("sha1:"))
     if headers.get("content-type", "").startswith("application/http"):
         head, _, record.payload = block.partition(b"\r\n\r\n")
         record.payload_bytes = len(record.payload)
@@ -99,47 +106,75 @@ def _plain_record(data: bytes, at: int) -> Record:
             stated = headers.get("warc-payload-digest", "")
             if stated.startswith("sha1:") and stated != f"sha1:{digest(record.payload)}":
                 raise Damaged("the payload's digest is another")
+            record.confirmed |= stated.startswith("sha1:")
     return record
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The compressed member that begins at ``at``, unpacked, and its end."""
-    unpack, out = zlib.decompressobj(31), []
+def _member(data: bytes, begin: int) -> tuple[bytes, int, str | None]:
+    """The compressed member at ``begin``, unpacked as far as it can be, its end, and what is wrong with it."""
+    unpack, out, at = zlib.decompressobj(31), [], begin
     try:
         while not unpack.eof:
             if at >= len(data):
-                raise Damaged("a compressed member without an end")
+                return b"".join(out), len(data), "a compressed member without an end"
             out.append(unpack.decompress(data[at : at + _CHUNK]))
             at += _CHUNK
-    except zlib.error as error:
-        raise Damaged("a compressed member fails its check") from error
-    return b"".join(out), min(at, len(data)) - len(unpack.unused_data)
+    except zlib.error:
+        # The call that fails keeps what it has unpacked, so its bytes are given again one by one.
+        unpack = zlib.decompressobj(31)
+        out = [unpack.decompress(data[begin:at])]
+        with contextlib.suppress(zlib.error):
+            for at in range(at, min(at + _CHUNK, len(data))):
+                out.append(unpack.decompress(data[at : at + 1]))
+        return b"".join(out), at, "a compressed member fails its check"
+    return b"".join(out), min(at, len(data)) - len(unpack.unused_data), None
 
 
-def _records_at(data: bytes, at: int) -> tuple[list[Record], int]:
-    """Records that begin at ``at``: one, or all of a compressed member."""
-    if data[at : at + 3] != _MEMBER:
-        record = _plain_record(data, at)
-        return [record], record.end
-    inside, end = _member(data, at)
-    records, inner = [], 0
-    while inner < len(inside):
-        record = _plain_record(inside, inner)
-        inner, record.begin, record.end = record.end, at, end
-        records.append(record)
-    return records, end
+def _packed_end(data: bytes, begin: int, end: int, length: int) -> int:
+    """Where the first ``length`` unpacked bytes of a member end in ``data``, or a few bytes before."""
+    unpack = zlib.decompressobj(31)
+    unpack.decompress(data[begin:end], length)
+    # The decompressor reads ahead, by less than the eight bytes that end a member.
+    return max(begin + 1, end - len(unpack.unconsumed_tail) - 8)
 
 
-def read_records(data: bytes) -> Iterator[Record]:
-    """All valid records of an archive, and the gaps between them, in order."""
+def _plain_at(data: bytes, at: int) -> tuple[list[Record], int, None]:
+    record = _plain_record(data, at)
+    return [record], record.end, None
+
+
+def _records_at(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """Records that begin at ``at``: one, or all of a compressed member; their end; and why what follows is lost."""
+    if data[at : at + 3] != _MEMBER:
+        return _plain_at(data, at)
+    inside, end, problem = _member(data, at)
+    found = list(_salvaged(inside, _VERSION, _plain_at))
+    valid = [record for record in found if record.kind != "gap"]
+    if not valid and (found or problem):
+        raise Damaged(problem or found[0].problem)
+    if problem:
+        # What follows the last valid record is lost with the rest of the member.
+        found = found[: found.index(valid[-1]) + 1]
+        end = _packed_end(data, at, end, valid[-1].end)
+    for record in found:
+        if record.kind == "gap":
+            record.problem += f" (unpacked bytes {record.begin} to {record.end})"
+        elif problem and not record.confirmed:
+            record.problem = f"{problem}, and the record has no digest to confirm it"
+        record.begin, record.end = at, end
+    return found, end, problem
+
+
+def _salvaged(data: bytes, start: re.Pattern[bytes], read: Callable[[bytes, int], tuple[list[Record], int, str | None]]) -> Iterator[Record]:
+    """What ``read`` finds in ``data``, and the gaps between; after damage it is tried wherever ``start`` fits."""
     at, lost, problem = 0, None, None
     while at < len(data):
         try:
-            records, end = _records_at(data, at)
+            records, end, broken = read(data, at)
         except Damaged as error:
             if lost is None:
                 lost, problem = at, str(error)
-            following = _START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
@@ -147,16 +182,27 @@ def read_records(data: bytes) -> Iterator[Record]:
             lost = None
         yield from records
         at = end
+        if broken:
+            lost, problem = end, broken
+            following = start.search(data, end)
+            at = following.start() if following else len(data)
     if lost is not None:
         yield Record(lost, len(data), "gap", problem=problem)
 
 
+def read_records(data: bytes) -> Iterator[Record]:
+    """All valid records of an archive, and the gaps between them, in order."""
+    return _salvaged(data, _START, _records_at)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Read all archive files of a folder, one row per record and per gap.
 
     ``kind`` is the record's type (response, revisit, ...) or ``gap``; then
     ``begin`` and ``end`` are the lost bytes and ``problem`` is the check that
-    failed first.  ``payload`` is what was fetched, without protocol headers; a
+    failed first.  For a gap inside a compressed member they are the member's, and
+    ``problem`` names the unpacked bytes.  A record has a ``problem`` only if its
+    member is damaged and no digest confirms it.  ``payload`` is what was fetched, without protocol headers; a
     revisit has none, but the length and digest of the payload that it refers to.
     An empty file has no rows.  A file is read by one task, as compressed archives
     can't be split: keep files at some hundred megabytes.

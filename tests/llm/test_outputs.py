@@ -112,6 +112,24 @@ def test_damaged_archives_lose_only_the_damaged_records(packed):
     assert list(read_records(b"")) == []
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_damage_inside_a_member_loses_only_the_damaged_records(level):
+    """The members are damaged on purpose: a changed record, a wrong checksum, and a cut."""
+    def ids(data):
+        return [r.headers.get("warc-record-id", "")[5:-1] for r in read_records(data)]
+
+    parts = [record(n) for n in range(6)]
+    changed = gzip.compress(b"".join([*parts[:2], parts[2].replace(b"text", b"test"), *parts[3:]]), level)
+    found = list(read_records(changed + gzip.compress(record(6))))
+    assert [r.headers.get("warc-record-id") for r in found] == ["<urn:0>", "<urn:1>", None, "<urn:3>", "<urn:4>", "<urn:5>", "<urn:6>"]
+    assert (found[2].kind, found[2].begin, found[2].end) == ("gap", 0, len(changed)) and "digest" in found[2].problem
+    whole = gzip.compress(b"".join(parts), level)
+    assert ids(whole[:-8] + bytes(8) + gzip.compress(record(6))) == [*"012345", "", "6"]
+    assert ids(whole[:-8] + gzip.compress(record(6))) == [*"012345", "", "6"]
+    cut = ids(whole[: len(whole) * 3 // 4] + gzip.compress(record(6)))
+    assert cut[0] == "0" and cut[-2:] == ["", "6"] and len(cut) == len(set(cut))
+
+
 def test_turns_read_back_whatever_they_hold():
     """Chat turns made up from pieces of the template itself."""
     rng = random.Random(6)
