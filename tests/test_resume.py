@@ -55,3 +55,15 @@ def test_page_ingest_takes_up_new_days_and_late_detail_pages(spark, tiny, tmp_pa
     finished = ingest.Progress.load(spark, used).finished
     ingest.ingest_pages(spark, prior, pages, details, used)
     assert ingest.Progress.load(spark, used).finished == finished
+
+
+def test_page_ingest_takes_up_corrected_page_text(spark, tiny, tmp_path):
+    """The first run's pages are corrupted on purpose: every 7 is an 8."""
+    prior = table_path(tiny, "listing_state")
+    pages, details = table(spark, tiny, "search_pages"), table(spark, tiny, "detail_pages").limit(0)
+    pages = pages.where(F.col("crawl_date") == F.lit(pages.agg(F.min("crawl_date")).first()[0]))
+    used = str(tmp_path / "used")
+    ingest.ingest_pages(spark, prior, pages.withColumn("html", F.translate("html", "7", "8")), details, used)
+    got = ingest.ingest_pages(spark, prior, pages, details, used)
+    want = ingest.ingest_pages(spark, prior, pages, details, str(tmp_path / "fresh"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
