@@ -13,6 +13,7 @@ from autolot.llm.decontaminate import contamination
 from autolot.llm.html_text import extract_text
 from autolot.llm.near_duplicates import near_duplicate_groups
 from autolot.llm.quality_rules import judge_documents
+from autolot.llm.repeated_text import remove_repeated_text
 from autolot.llm.token_counts import count_tokens
 from autolot.llm.token_matrices import pack_token_matrices
 from autolot.llm.url_templates import UrlRule, judge_urls
@@ -90,3 +91,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has to be cut."""
     counted = count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
     return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stand anywhere else too."""
+    return remove_repeated_text(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("begins").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
