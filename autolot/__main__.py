@@ -11,13 +11,14 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from autolot.plans import cleaning, ingest, registry, scoring, training
+from autolot.plans import cleaning, etl, ingest, registry, scoring, training
 from autolot.streaming import snapshots
 
 #: Jobs that go on from what an earlier run left in the same ``--root``.
-RESUMABLE = ("ingest", "replay", "change-report", "merge-stream")
+RESUMABLE = ("etl", "ingest", "replay", "change-report", "merge-stream")
 
 JOBS = {
+    "etl": etl.daily_etl,
     "ingest": ingest.daily_ingest,
     "replay": ingest.snapshot_replay,
     "change-report": ingest.daily_change_report,

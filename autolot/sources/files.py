@@ -25,6 +25,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def changed_files(spark: SparkSession, path: str, known: dict[str, str]) -> dict[str, str]:
+    """Files of a Parquet table that aren't in ``known``, or have another size or time of change.
+
+    Returns and takes a mapping of files to a mark made of both.  A missing table has no files.
+    """
+    if not path_exists(spark, path):
+        return {}
+    about = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    marks = {r[0]: f"{r[1]} {r[2].timestamp()}" for r in about.collect()}
+    return {file: mark for file, mark in marks.items() if known.get(file) != mark}
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -17,6 +17,7 @@ import json
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -87,19 +88,49 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
 
 
+class ConflictError(RuntimeError):
+    """Another run has changed a folder since this run began; nothing was changed by this one."""
+
+
 class Journal:
-    """Append-only JSON entries in a folder; the latest entry is the current value."""
+    """Append-only JSON entries in a folder; the latest whole entry is the current value."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
+    def _names(self) -> list[str]:
+        return [n for n in list_names(self.spark, self.folder) if n.endswith(".json")]
+
+    def head(self) -> tuple[int, dict | None]:
+        """Number and value of the current entry; 0 and None without one.
+
+        An entry that was cut off by a crash, or is just being written, doesn't count.
+        """
+        for name in reversed(self._names()):
+            try:
+                return int(name.split(".")[0]), json.loads(read_text(self.spark, f"{self.folder}/{name}"))
+            except ValueError:
+                continue
+        return 0, None
+
     def latest(self) -> dict | None:
-        names = [n for n in list_names(self.spark, self.folder) if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(read_text(self.spark, f"{self.folder}/{names[-1]}"))
-
-    def append(self, value: dict) -> None:
-        names = [n for n in list_names(self.spark, self.folder) if n.endswith(".json")]
-        seq = int(names[-1].split(".")[0]) + 1 if names else 1
-        write_text(self.spark, f"{self.folder}/{seq:012d}.json", json.dumps(value))
+        return self.head()[1]
+
+    def append(self, value: dict, after: int | None = None) -> None:
+        """Make ``value`` the current entry.
+
+        With ``after``, the number of the entry that ``value`` builds on, only one
+        of several runs that began from it can append; the others get a
+        ``ConflictError``.
+        """
+        if after is not None and self.head()[0] != after:
+            raise ConflictError(f"{self.folder} has changed since entry {after}")
+        names = self._names()
+        number = int(names[-1].split(".")[0]) + 1 if names else 1
+        path = f"{self.folder}/{number:012d}.json"
+        try:
+            write_text(self.spark, path, json.dumps(value))
+        except Py4JJavaError as error:
+            if after is not None and path_exists(self.spark, path):
+                raise ConflictError(f"{self.folder} was changed at the same time") from error
+            raise
