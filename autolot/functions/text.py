@@ -34,13 +34,18 @@ def first_digit_run(c: Column) -> Column:
     return F.regexp_substr(c, F.lit("[0-9]+")).try_cast("bigint")
 
 
-# One character reference, or text up to the next one.
-_PIECES = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
+# A character reference with what may belong to its name, or text up to the next one.
+_PIECES = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)|[^&]+|&"
+#: Names that count without a semicolon, the longest first.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+#: Numeric references to 128-159 mean what these bytes are in Windows-1252.
+_C1 = "".join(map(chr, range(0x80, 0xA0)))
+_C1_MEANING = "".join(bytes([ord(c)]).decode("cp1252", "ignore") or c for c in _C1)
 
 
 def _named_references() -> Column:
     """Map of all standard named references (``&eacute;``) to their characters."""
-    pairs = [f"&{name}\x02{text}" for name, text in sorted(html5.items()) if name.endswith(";")]
+    pairs = [f"&{name}\x02{text}" for name, text in sorted(html5.items())]
     return F.str_to_map(F.lit("\x01".join(pairs)), F.lit("\x01"), F.lit("\x02"))
 
 
@@ -52,32 +57,37 @@ def _code_point_text(code: Column) -> Column:
     v = cp - F.lit(0x10000)
     pair = F.concat(F.hex(F.lit(0xD800) + F.shiftright(v, 10)), F.hex(F.lit(0xDC00) + v.bitwiseAND(F.lit(0x3FF))))
     units = F.when(cp < 0x10000, F.lpad(F.hex(cp), 4, "0")).otherwise(pair)
-    return F.when((cp > 0) & (cp <= 0x10FFFF), F.decode(F.unhex(units), "UTF-16BE"))
+    valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    return F.coalesce(F.when(valid, F.translate(F.decode(F.unhex(units), "UTF-16BE"), _C1, _C1_MEANING)), F.lit("\ufffd"))
 
 
-def _decode_piece(piece: Column) -> Column:
-    numeric = _code_point_text(F.regexp_extract(piece, "^&#(.*);$", 1))
-    named = F.try_element_at(_named_references(), piece)
-    return (F.when(F.startswith(piece, F.lit("&#")), F.coalesce(numeric, piece))
-            .when(F.startswith(piece, F.lit("&")), F.coalesce(named, piece)).otherwise(piece))
+def _decode_piece(piece: Column, in_attribute: bool) -> Column:
+    numeric = _code_point_text(F.regexp_extract(piece, "^&#([^;]*)", 1))
+    decoded = F.try_element_at(_named_references(), piece)
+    if not in_attribute:
+        # '&notit;' is no name, but begins with one; '&amp=' has one before the sign.
+        bare = F.regexp_extract(piece, f"^&(?:{'|'.join(_BARE_NAMES)})", 0)
+        decoded = F.coalesce(decoded, F.concat(F.try_element_at(_named_references(), bare), F.substring(piece, F.length(bare) + 1, F.length(piece))))
+    return (F.when(F.startswith(piece, F.lit("&#")) & (F.length(piece) > 2), numeric)
+            .when(F.startswith(piece, F.lit("&")), F.coalesce(decoded, piece)).otherwise(piece))
 
 
-def _decode_value(x: Column) -> Column:
-    pieces = F.transform(F.regexp_extract_all(x, F.lit(_PIECES), 0), _decode_piece)
-    return F.when(F.contains(x, F.lit("&")), F.array_join(pieces, "")).otherwise(x)
-
-
-def decode_entities(c: Column) -> Column:
-    """Decode numeric and named character references, each exactly once.
+def decode_entities(c: Column, in_attribute: bool = False) -> Column:
+    """Decode numeric and named character references by the HTML standard, each exactly once.
 
     What a reference stands for isn't decoded again, so ``&amp;lt;`` gives
-    ``&lt;``; unknown or malformed references stay as written.  Text without
+    ``&lt;``; unknown names stay as written.  Some names count without a
+    semicolon, in attributes only if no letter, digit or ``=`` follows.  Text without
     ``&`` (nearly all of it) skips the decoding.  The input is bound once as
     a lambda variable, so an expensive input expression is not evaluated
     again for each use (Spark does not share repeated subexpressions inside
     array lambdas).
     """
-    return F.get(F.transform(F.array(c), _decode_value), 0)
+    def decode(x: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(x, F.lit(_PIECES), 0), lambda piece: _decode_piece(piece, in_attribute))
+        return F.when(F.contains(x, F.lit("&")), F.array_join(pieces, "")).otherwise(x)
+
+    return F.get(F.transform(F.array(c), decode), 0)
 
 
 def format_thousands(c: Column) -> Column:

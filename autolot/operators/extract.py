@@ -18,36 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot import presets
-from autolot.functions.html import all_matches, attribute, bind, first_match, text_nodes
+from autolot.functions.html import all_matches, attribute_of, bind, children, direct_text, element, first_match, inner_html, text_nodes
 from autolot.functions.text import first_digit_run, strip
 
 CARD_CLASSES = ("car-item row1", "car-item row2")
 
 
-def _element(tag: str, attr: str, value: str) -> str:
-    """Pattern of an element with an exact attribute value; group 1 is its inner HTML."""
-    return rf'<{tag}\b[^>]*?\s{attr}="{value}"[^>]*>(.*?)</{tag}\s*>'
-
-
 # ---------------------------------------------------------------- search pages
 
 def card_fragments(html: Column, classes: Sequence[str] = CARD_CLASSES) -> Column:
     """Inner HTML of every card: all cards of the first class in page order, then the next class."""
-    return F.concat(*[all_matches(html, _element("li", "class", c)) for c in classes])
+    return F.concat(*[all_matches(html, element("li", "class", c)) for c in classes])
+
+
+def _first_child(whole: Column, tag: str, class_name: str | None = None) -> Column:
+    return F.get(children(inner_html(whole), tag, class_name), 0)
 
 
 def card_fields(card: Column) -> Column:
     """Link, price attribute and code text of one card (NULL where absent)."""
-    a_attrs = F.get(F.regexp_extract_all(card, F.lit(r"(?s)^\s*<a\b([^>]*)>"), 1), 0)
-    cb3 = first_match(card, _element("div", "class", "cb3"))
-    b_attrs = F.get(F.regexp_extract_all(cb3, F.lit(r"(?s)<b\b([^>]*)>"), 1), 0)
-    cb5 = first_match(card, _element("div", "class", "cb5"))
-    code = first_match(cb5, _element("span", "class", "car_code"))
-    return F.struct(
-        attribute(a_attrs, "href").alias("link"),
-        attribute(b_attrs, "content").alias("price_attr"),
-        bind(code, lambda x: F.when(x.isNotNull(), F.array_join(text_nodes(x), ""))).alias("code"),
-    )
+    def fields(link: Column) -> Column:
+        code = _first_child(_first_child(link, "div", "cb5"), "span", "car_code")
+        return F.struct(
+            attribute_of(link, "href").alias("link"),
+            attribute_of(_first_child(_first_child(link, "div", "cb3"), "b"), "content").alias("price_attr"),
+            bind(code, lambda x: F.when(x.isNotNull(), direct_text(inner_html(x)))).alias("code"),
+        )
+
+    return bind(F.get(children(card, "a"), 0), fields)
 
 
 def page_cards(pages: DataFrame, keep: Sequence[str] = ("url", "crawl_date", "section", "page_no", "fetched_at"),
@@ -97,15 +95,17 @@ def extract_ids(pages: DataFrame, keep: Sequence[str] = ("url", "crawl_date", "p
 def extract_last_page_col(html: Column) -> Column:
     """The pager's page count: all digits of its 8th span's ``url``, as an int.
 
-    The pager is the span row inside the ``s-list-car`` block; NULL when
-    the block, the 8th span, its attribute or any digit is missing.
+    The span is found by its path from the ``s-list-car`` element: a div, its second
+    div, that one's second div, a div.  NULL when one of them, the attribute or any
+    digit is missing.
     """
-    block = F.get(F.regexp_extract_all(html, F.lit(r'(?s)<div\b[^>]*?\sid="s-list-car"[^>]*>(.*)'), 1), 0)
-    row = F.get(F.regexp_extract_all(
-        block, F.lit(r"(?s)<div\b[^>]*>((?:\s*<span\b[^>]*>[^<]*</span\s*>)+)\s*</div\s*>"), 1), 0)
-    span8 = F.get(F.regexp_extract_all(row, F.lit(r"(?s)<span\b([^>]*)>"), 1), 7)
-    url = attribute(span8, "url")
-    return F.regexp_replace(url, r"[^0-9]", "").try_cast("int")
+    def second(div: Column) -> Column:
+        return F.get(children(inner_html(div), "div"), 1)
+
+    block = first_match(html, element("[a-z]+", "id", "s-list-car"))
+    rows = F.flatten(F.transform(children(block, "div"), lambda div: F.coalesce(children(inner_html(second(second(div))), "div"), F.array().cast("array<string>"))))
+    spans = F.filter(F.transform(rows, lambda row: F.get(children(inner_html(row), "span"), 7)), lambda span: span.isNotNull())
+    return F.regexp_replace(attribute_of(F.get(spans, 0), "url"), r"[^0-9]", "").try_cast("int")
 
 
 def extract_last_page(pages: DataFrame, keep: Sequence[str] = ("url", "crawl_date", "page_no", "fetched_at")) -> DataFrame:
@@ -178,16 +178,19 @@ def _strip_colons(label: Column) -> Column:
     return F.replace(strip(label), F.lit(":"), F.lit(""))
 
 
+def _direct_texts(html: Column, pattern: str) -> Column:
+    """Direct text of each matching element that has any."""
+    return F.filter(F.transform(all_matches(html, pattern), direct_text), lambda text: text != "")
+
+
 def spec_labels(html: Column) -> Column:
     """Direct text of each ``label for="mail"``, stripped and without colons."""
-    labels = F.flatten(F.transform(all_matches(html, _element("label", "for", "mail")), text_nodes))
-    return F.transform(labels, _strip_colons)
+    return F.transform(_direct_texts(html, element("label", "for", "mail")), _strip_colons)
 
 
 def spec_values(html: Column) -> Column:
     """Direct text of each ``span class="inp"``, stripped; an empty span adds nothing."""
-    values = F.flatten(F.transform(all_matches(html, _element("span", "class", "inp")), text_nodes))
-    return F.transform(values, strip)
+    return F.transform(_direct_texts(html, element("span", "class", "inp")), strip)
 
 
 def with_spec_pairs(pages: DataFrame, html: str = "html", out: str = "pairs") -> DataFrame:
@@ -219,22 +222,21 @@ def spec_int(value: Column) -> Column:
 
 def breadcrumb_names(html: Column) -> Column:
     """Direct text of each ``strong`` child of a ``span itemprop="name"``, in page order."""
-    spans = all_matches(html, _element("span", "itemprop", "name"))
-    strongs = F.flatten(F.transform(spans, lambda s: F.regexp_extract_all(
-        s, F.lit(r"(?s)<strong\b[^>]*>(.*?)</strong\s*>"), 1)))
-    return F.flatten(F.transform(strongs, text_nodes))
+    spans = all_matches(html, element("span", "itemprop", "name"))
+    strongs = F.flatten(F.transform(spans, lambda span: children(span, "strong")))
+    return F.filter(F.transform(strongs, lambda strong: direct_text(inner_html(strong))), lambda text: text != "")
 
 
 def published_date_text(html: Column) -> Column:
     """First d/m/y run in the first text node of the first ``div class="notes"``; NULL if none."""
-    notes = first_match(html, _element("div", "class", "notes"))
+    notes = first_match(html, element("div", "class", "notes"))
     first_text = strip(F.get(text_nodes(notes), 0))
     return F.regexp_substr(first_text, F.lit("[0-9]+/[0-9]+/[0-9]+"))
 
 
 def address_text(html: Column, marker: str = presets.ADDRESS_MARKER) -> Column:
     """First contact-block text node holding the marker, stripped, marker text removed; '' if none."""
-    blocks = all_matches(html, _element("div", "class", "contact-txt"))
+    blocks = all_matches(html, element("div", "class", "contact-txt"))
     nodes = F.flatten(F.transform(blocks, text_nodes))
     hit = F.get(F.filter(nodes, lambda t: F.contains(t, F.lit(marker))), 0)
     return F.coalesce(F.replace(strip(hit), F.lit(marker + " "), F.lit("")), F.lit(""))

@@ -57,6 +57,11 @@ def extract_spec_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_spec_pairs(_detail(spark, data_dir))
 
 
+def extract_spec_pairs_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spec label/value pairs of later fetches, whose pages write text as character references."""
+    return extract.extract_spec_pairs(table(spark, data_dir, "detail_retries"))
+
+
 def type_spec_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spec values typed: integers for year, seats and doors."""
     return extract.type_spec_values(extract.extract_spec_pairs(_detail(spark, data_dir)))
