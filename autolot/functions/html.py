@@ -34,6 +34,13 @@ def element(tag: str, attr: str, value: str) -> str:
     return rf'<{tag}\b[^>]*?\s{attr}="{value}"[^>]*+>({_content(tag)})</{tag}\s*+>'
 
 
+def content_by_id(html: Column, value: str) -> Column:
+    """Inner HTML of the first element with an ``id``, whatever its name; NULL without one."""
+    name = r"\1"
+    pattern = rf'<([A-Za-z][A-Za-z0-9]*+)\s(?:[^>]*?\s)?id="{value}"[^>]*+>({_content(name)})</\1\s*+>'
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), 2), 0)
+
+
 _ELEMENT = rf"<([A-Za-z][A-Za-z0-9]*+){_END}[^>]*+>{_content(r'\1')}</\1\s*+>"
 
 
@@ -59,9 +66,13 @@ def first_match(c: Column, pattern: str, group: int = 1) -> Column:
 
 def children(inner: Column, tag: str, class_name: str | None = None) -> Column:
     """Direct child elements of a name (and exact class), whole, in order; NULL for NULL."""
-    found = F.regexp_extract_all(inner, F.lit(_ELEMENT), 0)
+    return of_kind(F.regexp_extract_all(inner, F.lit(_ELEMENT), 0), tag, class_name)
+
+
+def of_kind(elements: Column, tag: str, class_name: str | None = None) -> Column:
+    """Those of some whole elements that have a name (and exact class)."""
     own = rf"^<{tag}{_END}" if class_name is None else rf'^<{tag}\s(?:[^>]*?\s)?class="{class_name}"'
-    return F.filter(found, lambda e: F.regexp_like(e, F.lit(own)))
+    return F.filter(elements, lambda e: F.regexp_like(e, F.lit(own)))
 
 
 def inner_html(whole: Column) -> Column:

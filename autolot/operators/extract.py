@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot import presets
-from autolot.functions.html import all_matches, attribute_of, bind, children, direct_text, element, first_match, inner_html, text_nodes
+from autolot.functions.html import all_matches, attribute_of, bind, children, content_by_id, direct_text, element, first_match, inner_html, of_kind, text_nodes
 from autolot.functions.text import first_digit_run, strip
 
 CARD_CLASSES = ("car-item row1", "car-item row2")
@@ -38,12 +38,15 @@ def _first_child(whole: Column, tag: str, class_name: str | None = None) -> Colu
 def card_fields(card: Column) -> Column:
     """Link, price attribute and code text of one card (NULL where absent)."""
     def fields(link: Column) -> Column:
-        code = _first_child(_first_child(link, "div", "cb5"), "span", "car_code")
-        return F.struct(
-            attribute_of(link, "href").alias("link"),
-            attribute_of(_first_child(_first_child(link, "div", "cb3"), "b"), "content").alias("price_attr"),
-            bind(code, lambda x: F.when(x.isNotNull(), direct_text(inner_html(x)))).alias("code"),
-        )
+        def parts(divs: Column) -> Column:
+            code = _first_child(F.get(of_kind(divs, "div", "cb5"), 0), "span", "car_code")
+            return F.struct(
+                attribute_of(link, "href").alias("link"),
+                attribute_of(_first_child(F.get(of_kind(divs, "div", "cb3"), 0), "b"), "content").alias("price_attr"),
+                bind(code, lambda x: F.when(x.isNotNull(), direct_text(inner_html(x)))).alias("code"),
+            )
+
+        return bind(children(inner_html(link), "div"), parts)
 
     return bind(F.get(children(card, "a"), 0), fields)
 
@@ -102,7 +105,7 @@ def extract_last_page_col(html: Column) -> Column:
     def second(div: Column) -> Column:
         return F.get(children(inner_html(div), "div"), 1)
 
-    block = first_match(html, element("[a-z]+", "id", "s-list-car"))
+    block = content_by_id(html, "s-list-car")
     rows = F.flatten(F.transform(children(block, "div"), lambda div: F.coalesce(children(inner_html(second(second(div))), "div"), F.array().cast("array<string>"))))
     spans = F.filter(F.transform(rows, lambda row: F.get(children(inner_html(row), "span"), 7)), lambda span: span.isNotNull())
     return F.regexp_replace(attribute_of(F.get(spans, 0), "url"), r"[^0-9]", "").try_cast("int")
