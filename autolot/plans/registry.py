@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.operators import promotion
+from autolot.operators import history, promotion
 from autolot.plans.tables import table
 from autolot.sources.files import read_table, write_report, write_table
 from autolot.workspace import new_run_dir
@@ -60,6 +60,12 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("family", "alias", F.col("version").cast("int").alias("version"))
 
 
+def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which version of each family would have served after each past training day."""
+    versions, metrics, _ = _history(spark, data_dir)
+    return history.promotion_history(versions, metrics)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LATEST = """SELECT run_id, metric, value FROM (

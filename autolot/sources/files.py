@@ -64,7 +64,7 @@ def _typed_from_text(c: Column, dtype) -> Column:
 def read_state(spark: SparkSession, path: str, schema: StructType = LISTING_SCHEMA) -> DataFrame:
     """Load the prior listing state.
 
-    Parquet, or headed CSV for a path ending in ``.csv``; a missing path is
+    Parquet, or for a path ending in ``.csv`` what ``write_raw_csv`` wrote; a missing path is
     an empty state with the listing columns.  Any other failure (a corrupt file, a schema
     clash) raises, so a bad read never turns into an empty history that
     the next save would write over the old one.
@@ -72,26 +72,52 @@ def read_state(spark: SparkSession, path: str, schema: StructType = LISTING_SCHE
     if not path_exists(spark, path):
         return _empty(spark, schema)
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_raw(spark, path, schema)
+        return read_raw(spark, path, schema, escaped=True)
     return _conform(spark.read.parquet(path), schema)
 
 
-def read_raw(spark: SparkSession, path: str, schema: StructType = LISTING_SCHEMA) -> DataFrame:
+def _escaped(c: Column) -> Column:
+    """Text of one line that tells NULL (``\\N``), '' and every other text apart."""
+    text = c.cast("string")
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return F.coalesce(text, F.lit("\\N"))
+
+
+def _unescaped(c: Column) -> Column:
+    def lines(part: Column) -> Column:
+        for written, plain in (("\\n", "\n"), ("\\r", "\r"), ("\\0", "\0")):
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    text = F.array_join(F.transform(F.split(c, r"\\\\"), lines), "\\")
+    return F.when(F.contains(c, F.lit("\\")), text).otherwise(c)
+
+
+def read_raw(spark: SparkSession, path: str, schema: StructType = LISTING_SCHEMA, escaped: bool = False) -> DataFrame:
     """Load raw listings from headed CSV (multi-line, quoted) with declared types.
 
     Columns are matched by header name, so their order in the file does
     not matter and absent ones are NULL.  Every field is read as text and
     cast: a missing number is NULL, never NaN or 0, and '2019.0' reads as
-    2019.
+    2019.  ``escaped`` says that ``write_raw_csv`` wrote the files; then every
+    value comes back as it was.  In other files an empty field is NULL.
     """
     raw = (
-        spark.read.option("header", True).option("multiLine", True)
+        spark.read.option("header", True).option("multiLine", not escaped)
         .option("escape", '"').option("inferSchema", False).option("mode", "PERMISSIVE")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
+    if escaped:
+        raw = raw.option("nullValue", "\\N").option("lineSep", "\n")
+    raw = raw.csv(path)
     have = set(raw.columns)
+
+    def field(name: str) -> Column:
+        return _unescaped(F.col(name)) if escaped else F.col(name)
+
     return raw.select(*[
-        (_typed_from_text(F.col(f.name), f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        (_typed_from_text(field(f.name), f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
 
@@ -103,8 +129,15 @@ def records_to_table(df: DataFrame, json_col: str, schema: StructType, keep=())
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Write raw state as headed CSV to a new folder, quoting with doubled quotes."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write raw state as headed CSV to a new folder, without losing a value.
+
+    All fields are quoted, with doubled quotes inside.  NULL is written as ``\\N``, and
+    backslashes and line breaks with a backslash, so that each row is one line
+    and large files can be read in parts.
+    """
+    texts = df.select(*[_escaped(F.col(c)).alias(c) for c in df.columns])
+    (texts.write.mode("errorifexists").option("header", True).option("escape", '"').option("quoteAll", True).option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
