@@ -40,11 +40,8 @@ from autolot.llm.words import BETWEEN_BLANKS, split_words, window_hashes
 SAMPLE_DOCUMENTS = 24_000
 #: Frequent shingles kept from that sample, sent to every task (2 MB).
 MAX_FREQUENT = 262_144
-#: Shingles in one block of a group, and queries compared with a block at once.
+#: Shingles in one block of a group, and in the queries compared with a block at once.
 BLOCK_SHINGLES = 1_000_000
-BLOCK_QUERIES = 2_000
-#: Rows of three numbers that are sent to every task at most (12 MB).
-MAX_BROADCAST = 500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -133,8 +130,7 @@ def _signatures(documents: DataFrame, key: str, text: str, width: int, percent:
 def _sets_of(documents: DataFrame, nodes: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """The whole shingle sets of some nodes, read again from one document of each.
 
-    ``nodes`` has ``key``, ``node`` and ``leader``.  While it is small, it is sent
-    to where the texts are; else texts and nodes are brought together by key.
+    ``nodes`` has ``key``, ``node``, ``leader`` and ``leads``.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,13 +140,28 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, key: str, text: str, width:
                 # A key that several documents share can bring in another text.
                 right = [len(s) > 0 and _set_id(s) == node for s, node in zip(sets, part.column("node").to_pylist(), strict=True)]
                 yield pa.record_batch({
-                    "node": part.column("node"), "leader": part.column("leader"), "size": pa.array(map(len, sets), pa.int64()),
+                    "node": part.column("node"), "leader": part.column("leader"), "leads": part.column("leads"), "size": pa.array(map(len, sets), pa.int64()),
                     "tokens": pa.array([s.tobytes() for s in sets], pa.binary())}).filter(pa.array(right, pa.bool_()))
 
     chosen = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    few = nodes.count() <= MAX_BROADCAST
-    found = chosen.join(F.broadcast(nodes) if few else nodes, "key").select("node", "leader", "text")
-    return found.mapInArrow(rows, "node long, leader long, size long, tokens binary")
+    found = chosen.join(nodes, "key").select("node", "leader", "leads", "text")
+    return found.mapInArrow(rows, "node long, leader long, leads boolean, size long, tokens binary")
+
+
+def _linked_with_leader(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets and the leader that each is to be compared with."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for mine, other in zip(batch.column("tokens"), batch.column("others"), strict=True):
+                short, long = sorted((np.frombuffer(side.as_buffer(), np.uint64) for side in (mine, other)), key=len)
+                common = np.count_nonzero(long[np.minimum(np.searchsorted(long, short), len(long) - 1)] == short)
+                linked.append(common * 100 >= percent * (len(short) + len(long) - common))
+            yield pa.record_batch({"a": batch.column("node"), "b": batch.column("leader")}).filter(pa.array(linked, pa.bool_()))
+
+    others = sets.where("leads").select(F.col("node").alias("leader"), F.col("tokens").alias("others"))
+    pairs = sets.where("leader is not null").join(others, "leader").select("node", "leader", "tokens", "others")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
@@ -160,7 +171,7 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
     blocks of bounded size; each keeps the union of its members' tokens.
     """
     weight = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    load = queries.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
+    load = queries.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("turns"))
     spread = materialize(weight.join(load, "group"), "spread")
     place = F.pmod(F.hash("node"), F.col("blocks")).alias("block")
     turn = F.pmod(F.hash("node"), F.col("turns")).alias("turn")
@@ -256,7 +267,8 @@ def near_duplicate_groups(
     Returns one row per document: ``key``'s column, ``n_shingles`` and
     ``component_id``, the smallest key that can be reached over links, its own
     included.  Documents without words (null, empty or blank texts) have an
-    empty set and are linked with nothing.  Repeated rows are returned as often
+    empty set and are linked with nothing, and so is a text that only documents
+    without an id hold.  Repeated rows are returned as often
     as they occur.  Other columns are ignored.
     """
     rows = materialize(_signatures(documents, key, text, width, percent), "signatures")
@@ -275,16 +287,13 @@ def near_duplicate_groups(
         .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     )
     nodes = rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    nodes = materialize(nodes.join(tried, "node", "left"), "nodes")
+    leads = tried.select(F.col("leader").alias("node"), F.lit(True).alias("leads")).distinct()
+    nodes = materialize(nodes.join(tried, "node", "left").join(leads, "node", "left"), "nodes")
     sets = materialize(_sets_of(documents, nodes, key, text, width), "sets")
 
-    sizes_and_tokens = ("node", "size", "tokens")
-    leaders = nodes.select(F.col("leader").alias("node")).distinct()
-    leaders = sets.join(leaders, "node", "left_semi").select(F.col("node").alias("group"), *sizes_and_tokens)
-    followers = sets.where("leader is not null").select(F.col("leader").alias("group"), *sizes_and_tokens)
-    links = materialize(_open_groups(leaders, followers, percent), "links")
+    links = materialize(_linked_with_leader(sets, percent), "links")
 
-    sets = sets.drop("leader")
+    sets = sets.drop("leader", "leads")
     # Looking each set up in one large group first joins most groups, and leaves few for the full look.
     for rank in (F.col("members"), None):
         members, lists = _group_lists(shared, components(links))

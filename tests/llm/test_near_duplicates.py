@@ -60,7 +60,6 @@ def copies(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_equal_those_of_all_pairs(spark, seed, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)  # groups of several blocks
-    monkeypatch.setattr(near_duplicates, "BLOCK_QUERIES", 3)
     rows = copies(seed)
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted(map(tuple, found.collect())) == expected(rows)
