@@ -11,11 +11,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from autolot.plans import cleaning, etl, ingest, registry, scoring, training
-from autolot.streaming import snapshots
+from autolot.plans import cleaning, etl, ingest, lasting_registry, registry, scoring, training
+from autolot.streaming import requests, snapshots
 
 #: Jobs that go on from what an earlier run left in the same ``--root``.
-RESUMABLE = ("etl", "ingest", "replay", "change-report", "merge-stream")
+RESUMABLE = ("etl", "ingest", "replay", "change-report", "merge-stream", "retrain", "score-stream")
 
 JOBS = {
     "etl": etl.daily_etl,
@@ -28,7 +28,10 @@ JOBS = {
     "training-set": cleaning.prepare_training_set,
     "train": training.daily_training,
     "promote": registry.promote_model,
+    "retrain": lasting_registry.retrain_and_promote,
     "score": scoring.score_requests_batch,
+    "score-stream": requests.score_requests_stream,
+    "price-live": scoring.price_live_listings,
 }
 
 
