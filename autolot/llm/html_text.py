@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.DOTALL)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+#: One attribute: only a value, after its equals sign, can begin with a quote.
+_PAIR = r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)?"""
+_ATTRIBUTE = re.compile(_PAIR)
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|</[^a-zA-Z][^>]*(?:>|\Z)"
+_TOKEN = re.compile(rf"{_COMMENT}|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|{_PAIR})*+)(?:>|\Z)", re.DOTALL)
 #: White space that isn't a single blank already.
 _SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,12 +55,15 @@ ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
 }
+#: Elements that collapse in a table, with all they hold.
+ROWS = frozenset("tr thead tbody tfoot".split())
 #: Elements that an end tag of another element doesn't close.
 WALLS = frozenset({"table", "td", "th", "caption"})
-#: Columns are padded up to this width; wider cells aren't aligned.
-MAX_CELL = 60
-#: Columns that one cell spans at most.
-MAX_SPAN = 100
+#: Columns and rows that one cell spans at most, by the HTML standard.
+COLUMNS_SPANNED = 1000
+ROWS_SPANNED = 65_534
+#: Blanks for each cell that may be spent on aligning a column, besides as many as the table has text.
+CELL_BLANKS = 60
 
 
 @dataclass
@@ -91,6 +98,63 @@ class Flow:
         return done
 
 
+class Grid:
+    """The cells of a table by row and column."""
+
+    def __init__(self) -> None:
+        #: Each row's cells as column and text, and the column after its last cell.
+        self.rows: list[list[tuple[int, str]]] = []
+        self.ends: list[int] = []
+        #: Cells that reach into this row (the last ones first), and into those below.
+        self.here: list[tuple[int, int]] = []
+        self.below: list[tuple[int, int, int]] = []
+
+    def row(self) -> None:
+        self.rows.append([])
+        self.ends.append(0)
+        self.here = sorted(((begin, end) for begin, end, _ in self.below), reverse=True)
+        self.below = [(begin, end, rows - 1) for begin, end, rows in self.below if rows > 1]
+
+    def end_group(self) -> None:
+        """Cells don't reach from one group of rows into the next."""
+        self.below = []
+
+    def cell(self, text: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.row()
+        begin = self.ends[-1]
+        while self.here and self.here[-1][0] <= begin:
+            begin = max(begin, self.here.pop()[1])
+        self.rows[-1].append((begin, text))
+        self.ends[-1] = begin + columns
+        if rows > 1:
+            self.below.append((begin, begin + columns, rows - 1))
+
+    def _widths(self) -> dict[int, int]:
+        """Each column's width: that of its widest cell for which the blanks stay in proportion.
+
+        Else one very long cell would multiply the length of a page with many rows.
+        """
+        cells: dict[int, list[int]] = {}
+        for row in self.rows:
+            for column, text in row:
+                cells.setdefault(column, []).append(max(map(len, text.split("\n"))))
+        spare = sum(map(sum, cells.values())) + CELL_BLANKS * len(self.rows)
+        return {column: max((n for n in cells[column] if n * len(self.rows) <= spare), default=0) for column in sorted(cells)}
+
+    def lines(self) -> list[str]:
+        """The rows as lines, with the columns one below the other."""
+        widths = self._widths()
+        order, lines = list(widths), []
+        for row, end in zip(self.rows, self.ends, strict=True):
+            cells = {column: text.split("\n") for column, text in row}
+            columns = order[: bisect_left(order, end)]
+            for k in range(max(map(len, cells.values()), default=0)):
+                texts = (cells[column][k] if k < len(cells.get(column, ())) else "" for column in columns)
+                lines.append(" | ".join(text.ljust(widths[column]) for column, text in zip(columns, texts, strict=True)).rstrip())
+        return [line for line in lines if line.strip(" |")]
+
+
 @dataclass
 class Element:
     """An open element: where its text goes, and what its kind needs to know."""
@@ -98,31 +162,24 @@ class Element:
     name: str
     flow: Flow
     hidden: bool = False
+    #: Not shown itself, though elements inside can be.
+    unseen: bool = False
     verbatim: bool = False
-    rows: list[list[str]] | None = None
+    grid: Grid | None = None
     number: int | None = None
+    #: Columns and rows that a cell spans.
+    spans: tuple[int, int] = (1, 1)
     #: ``math``, ``svg`` (whose text isn't drawn), ``text`` (in a drawing), or empty for HTML.
     within: str = ""
 
 
 def _attributes(raw: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(raw) if raw and not raw.isspace() else ()
-    return {name.lower(): html.unescape(value.strip("\"'")) for name, value in reversed(found)}
+    return {name.lower(): html.unescape(value[1:-1] if value[:1] in ("'", '"') else value) for name, value in reversed(found)}
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines, with the columns one below the other."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i:i + 1] = [max(widths[i] if i < len(widths) else 0, min(max(map(len, cell.split("\n"))), MAX_CELL))]
-    lines = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for k in range(max(map(len, cells), default=0)):
-            line = (cell[k] if k < len(cell) else "" for cell in cells)
-            lines.append(" | ".join(text.ljust(width) for text, width in zip(line, widths, strict=False)).rstrip())
-    return [line for line in lines if line.strip(" |")]
+def _span(value: str, most: int) -> int:
+    return min(int(value), most) if re.fullmatch("[0-9]{1,9}", value) else 1
 
 
 def _verbatim(lines: list[str]) -> str:
@@ -136,12 +193,14 @@ class Page:
     def __init__(self) -> None:
         self.root = Flow()
         self.open = [Element("", self.root)]
+        #: Where elements of each name are open, outermost first.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
 
     def text(self, raw: str) -> None:
         if self.open[-1].name == "head" and raw and not raw.isspace():
             self._close()
         here = self.open[-1]
-        if here.hidden or here.within == "svg" or not raw or (here.rows is not None and raw.isspace()):
+        if here.hidden or here.unseen or here.within == "svg" or not raw or (here.grid is not None and raw.isspace()):
             return
         text = html.unescape(raw) if "&" in raw else raw
         if "\x01" in text or "\x02" in text:  # these mark finished white space here
@@ -157,12 +216,10 @@ class Page:
             self.open[-1].flow.parts.append(1)
 
     def _nearest(self, names: set[str] | frozenset[str], walls: set[str] | frozenset[str]) -> int | None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name in names:
-                return i
-            if self.open[i].name in walls:
-                return None
-        return None
+        """Place of the innermost open element with one of the names, if no wall is inside it."""
+        at = max((self.places[name][-1] for name in names if self.places[name]), default=0)
+        wall = max((self.places[name][-1] for name in walls if self.places[name]), default=0)
+        return at if at and at >= wall else None
 
     def start(self, name: str, raw: str) -> None:
         if self.open[-1].name == "head" and name not in HEAD:
@@ -186,25 +243,29 @@ class Page:
         self._break(name)
         if name in VOID:
             return
+        style = {key.lower(): value.lower() for key, value in _STYLE.findall(attributes.get("style", ""))}
+        visibility = style.get("visibility", attributes.get("visibility", "") if above.within in ("svg", "text") else "")
         hidden = (
             above.hidden or name in HIDDEN or "hidden" in attributes or (name == "dialog" and "open" not in attributes)
-            or bool(_UNSEEN.search(attributes.get("style", ""))))
-        element = Element(name, above.flow, hidden, above.verbatim or name in ("pre", "textarea"))
+            or style.get("display") == "none" or (visibility == "collapse" and name in ROWS))
+        unseen = above.unseen if visibility in ("", "inherit", "unset") else visibility in ("hidden", "collapse")
+        element = Element(name, above.flow, hidden, unseen, above.verbatim or name in ("pre", "textarea"))
         if name in ("td", "th", "li", "table", "caption"):
             element.flow = Flow()
         if name == "table":
-            element.rows = []
+            element.grid = Grid()
         if name == "tr" and (at := self._nearest({"table"}, set())) is not None and not hidden:
-            self.open[at].rows.append([])
+            self.open[at].grid.row()
         if name == "ol":
             start = attributes.get("start", "")
             element.number = int(start) if re.fullmatch("-?[0-9]{1,9}", start) else 1
         if name in ("td", "th"):
-            span = attributes.get("colspan", "")
-            element.number = min(int(span), MAX_SPAN) if re.fullmatch("[0-9]{1,9}", span) else 1
+            columns, rows = _span(attributes.get("colspan", ""), COLUMNS_SPANNED), _span(attributes.get("rowspan", ""), ROWS_SPANNED)
+            element.spans = columns or 1, rows or ROWS_SPANNED  # no rows: all that are left
         foreign = above.within or name in ("math", "svg")
         if foreign:
             self._place(element, above, attributes)
+        self.places[name].append(len(self.open))
         self.open.append(element)
         if foreign and raw.endswith("/"):
             self._close()
@@ -223,34 +284,35 @@ class Page:
             element.hidden |= above.number is not None
             above.number = 1
         if drawn:
-            element.hidden |= name in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") in ("hidden", "collapse")
+            element.hidden |= name in UNDRAWN or attributes.get("display") == "none"
             if name == "tspan" and not element.hidden and ("x" in attributes or "y" in attributes):
                 above.flow.parts.append(1)
         element.hidden |= name == "mphantom"
 
     def _close(self) -> None:
         element = self.open.pop()
+        self.places[element.name].pop()
         above = self.open[-1]
         if element.hidden:
             return
         if element.name in ("td", "th") and (at := self._nearest({"table"}, set())) is not None:
-            rows = self.open[at].rows
-            if not rows:
-                rows.append([])
-            rows[-1] += ["\n".join(element.flow.lines()), *[""] * ((element.number or 1) - 1)]
+            self.open[at].grid.cell("\n".join(element.flow.lines()), *element.spans)
+        elif element.name in ("thead", "tbody", "tfoot") and (at := self._nearest({"table"}, set())) is not None:
+            self.open[at].grid.end_group()
         elif element.name == "li":
             at = self._nearest({"ol", "ul", "menu", "dir"}, {"table"})
             mark = "- "
             if at is not None and self.open[at].number is not None:
                 mark = f"{self.open[at].number}. "
                 self.open[at].number += 1
+            mark = " " * len(mark) if element.unseen else mark
             if lines := element.flow.lines():
                 indent = " " * len(mark)
                 above.flow.parts.append(_verbatim([mark + lines[0], *((indent + line) if line else "" for line in lines[1:])]))
         elif element.name == "table":
             lines = element.flow.lines()
-            if lines or element.rows:
-                above.flow.parts.append(_verbatim([*lines, *_aligned(element.rows)]))
+            if lines or element.grid.rows:
+                above.flow.parts.append(_verbatim([*lines, *element.grid.lines()]))
         elif element.name == "caption":
             above.flow.parts += [1, _verbatim(element.flow.lines()), 1]
         self._break(element.name)
