@@ -5,14 +5,16 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from autolot.llm.chat import conversation_digests, format_turns, parse, write_turn
-from autolot.llm.conflict_packing import pack_documents
+from autolot.llm.conflict_packing import assign, pack_documents
 from autolot.llm.html_text import extract_text, render
 from autolot.llm.token_matrices import Vocabulary, best_fit_decreasing, pack_token_matrices
 from autolot.llm.url_templates import UrlRule, judge_urls
@@ -43,6 +45,29 @@ def test_packing_loses_nothing_and_mixes_sources(spark):
     assert {i: "".join(text for _, text in sorted(found.items())) for i, found in parts.items()} == {r[0]: r[1] for r in rows if r[1]}
 
 
+@pytest.mark.parametrize("block", [4, 128])
+@pytest.mark.parametrize("n_sources", [1, 3, 40])
+def test_pieces_go_to_the_tightest_compatible_sequence(monkeypatch, block, n_sources):
+    monkeypatch.setattr("autolot.llm.conflict_packing._BLOCK", block)
+    rng = random.Random(n_sources)
+    pieces = [(rng.randint(1, 60), rng.choice([0, rng.randrange(n_sources)]), rng.randrange(150)) for _ in range(600)]
+    names = assign(*map(np.array, zip(*pieces, strict=True)), 100)
+    room, held = {}, defaultdict(set)
+    for (length, source, cluster), name in zip(pieces, names.tolist(), strict=True):
+        marks = {("source", source), ("cluster", cluster)}
+        fits = [left for other, left in room.items() if left >= length and not held[other] & marks]
+        assert (room[name] == min(fits) and not held[name] & marks) if fits else name not in room
+        room[name] = room.get(name, 100) - length
+        held[name] |= marks
+
+
+def test_packing_one_source_and_a_very_long_text(spark):
+    rows = [(None, f"{i} " * 20, "one", 0, "") for i in range(3000)] + [(1, "long é" * 500_000, "one", 0, "")]
+    sequences = pack_documents(spark.createDataFrame(rows, DOCUMENTS), capacity=1000).collect()
+    assert len(sequences) == 3000 + 3000 and sum(s["n_chars"] for s in sequences) == sum(len(r[1]) for r in rows)
+    assert "".join(text for _, text in sorted((s["begins"][0], s["text"]) for s in sequences if s["doc_ids"] == [1])) == rows[-1][1]
+
+
 def test_packing_without_rows(spark):
     assert pack_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
     assert pack_documents(spark.createDataFrame([(1, None, "a", 0, "")], DOCUMENTS)).count() == 0
@@ -150,6 +175,14 @@ def test_conversation_digests(spark):
     assert found[2]["turns_sha256"] == sha256(b"\n\n").hexdigest() and found[2]["loss_sha256"] == sha256(b"").hexdigest()
     assert found[3]["loss_sha256"] == sha256("</turn>éé".encode()).hexdigest() and found[3]["n_turns"] == 3
     assert conversation_digests(format_turns(table.limit(0))).count() == 0
+    short = format_turns(table).withColumn("text_end", F.col("text_begin"))  # a mask that covers nothing
+    assert {r["loss_chars"] for r in conversation_digests(short).collect()} == {0}
+
+
+def test_long_runs_of_backslashes():
+    """Texts made up to be slow to escape."""
+    for text in ("\\" * 500_000, "\\" * 500_000 + "</turn>", "### " * 200_000):
+        assert parse(write_turn("user", text))[0][:2] == ("user", text)
 
 
 @pytest.mark.parametrize(("page", "text"), [
@@ -165,11 +198,28 @@ def test_conversation_digests(spark):
     ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math>", "x=2"),
     ("<svg><title/><style>no</style><defs><text>no</text></defs><g>no<text>a<tspan>b</tspan></text><path/><text>c</text></g></svg>d", "ab\nc\nd"),
     ("a<svg><path/></svg>b", "ab"), ("<svg><foreignObject><p>a</p></foreignObject></svg>", "a"), ("<svg><path><p>a", "a"), ("<svg><text><![CDATA[a > b]]></text></svg>", "a > b"),
+    ("<p title=\"5\" disc\">a</p>", "a"), ("<p data-x=it's>a</p>", "a"), ("<a b = '>' c=d=e/f ='>a</a> </ b>c</>", "a c"),
+    ("a<!-->b<!--->c<!-- x --!>d<!-- - -- > -->e<!-- no", "abcde"),
+    ("<div style='visibility:hidden'>no<b style='color: red; visibility: visible'>a</b><p>no</div>", "a"), ("<p style='display:none'>no<b style='display:block'>no</b>", ""),
+    ("<table><tr style='visibility:collapse'><td style='visibility:visible'>no<tr><td>a</table>", "a"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a | b\n  | c"), ("<table><tr><td>a<td rowspan=0>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "a | b | c\nd |   | e\nf |   | g"),
+    ("<table><tbody><tr><td rowspan=9>a<td>b<tbody><tr><td>c<td>d</table>", "a | b\nc | d"), ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a |   | b\nc | d | e"),
+    (f"<table><tr><td>{'x' * 90}<td>b<tr><td>c<td>d</table>", f"{'x' * 90} | b\nc{' ' * 89} | d"),
 ])
 def test_page_text(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize("part", ["<i><div>x", "<td rowspan=9>x", "<tr><td>x<td>y", "<p title='x", "<!-- x --!>", "<svg><text>x"])
+def test_long_pages_take_time_in_step_with_their_length(part):
+    def seconds(n):
+        began = time.process_time()
+        render("<p><table><tr><td>" + part * n)
+        return time.process_time() - began
+
+    assert seconds(20_000) < 12 * max(seconds(5_000), 0.02)
+
+
 def test_page_texts_of_odd_rows(spark):
     rows = [(1, None, None, ""), (2, "", "<div>" * 20_000 + "deep", ""), (3, "", "<td>" * 3000, ""), (3, "", "<p>x", "")]
     found = extract_text(spark.createDataFrame(rows, PAGES)).collect()
