@@ -16,7 +16,7 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot.llm.storage import materialize
@@ -27,7 +27,7 @@ FIXED_SEGMENTS = 8
 URLS_PER_SEGMENT = 20
 #: Labelled urls that the share on all hosts counts for.
 PRIOR_WEIGHT = 10
-#: Branches are merged while their shares differ by fewer standard errors than this.
+#: Templates join a branch whose share differs from theirs by fewer standard errors than this.
 MERGE_ERRORS = 2.0
 #: Templates with at least this share of blocked urls are rejected.
 REJECT_SHARE = 0.5
@@ -100,22 +100,45 @@ def _templates(counted: DataFrame) -> DataFrame:
     return placed.withColumn("template", F.concat(F.lit("/"), F.array_join("template", "/")))
 
 
-def _merged(templates: DataFrame) -> DataFrame:
+def _branch_starts(shares: Column) -> Column:
+    """Least share of each branch, from a host's shares in order with their labels.
+
+    A branch takes the next share while that doesn't differ beyond chance from the
+    share of all that the branch holds so far; a chain of small steps is thus cut.
+    """
+    def variance(labelled: Column, blocked: Column) -> Column:
+        even = (blocked + 1) / (labelled + 2)
+        return even * (1 - even) / labelled
+
+    def step(done: Column, item: Column) -> Column:
+        pooled = done["blocked"] / done["labelled"]
+        error = F.sqrt(variance(done["labelled"], done["blocked"]) + variance(item["labelled"], item["blocked"]))
+        new = (done["labelled"] == 0) | (item["share"] - pooled > MERGE_ERRORS * error)
+        return F.struct(
+            F.when(new, F.concat(done["starts"], F.array(item["share"]))).otherwise(done["starts"]).alias("starts"),
+            (item["labelled"] + F.when(new, 0).otherwise(done["labelled"])).alias("labelled"),
+            (item["blocked"] + F.when(new, 0).otherwise(done["blocked"])).alias("blocked"))
+
+    nothing = F.struct(F.array().cast("array<double>").alias("starts"), F.lit(0).cast("long").alias("labelled"), F.lit(0).cast("long").alias("blocked"))
+    return F.aggregate(shares, nothing, step, lambda done: done["starts"])
+
+
+def merge_branches(templates: DataFrame) -> DataFrame:
     """Give statistically similar templates of one host their labels together.
 
-    Only templates with labels are merged: ordered by their share of blocked urls,
-    one starts a new branch where it differs from the one before beyond chance.
+    Only templates with labels are merged, in the order of their share of blocked
+    urls; see ``_branch_starts``.  A host's templates are first reduced to its
+    distinct shares, which are few however many templates it has.
     """
-    share = F.col("blocked") / F.col("labelled")
-    even = (F.col("blocked") + 1) / (F.col("labelled") + 2)
-    ordered = Window.partitionBy("host").orderBy("share", "template")
-    step = F.col("share") - F.lag("share").over(ordered)
-    error = F.sqrt(F.col("variance") + F.lag("variance").over(ordered))
-    labelled = templates.where("labelled > 0").withColumns({"share": share, "variance": even * (1 - even) / F.col("labelled")})
-    labelled = labelled.withColumn("new", F.coalesce((step > MERGE_ERRORS * error).cast("int"), F.lit(0)))
-    labelled = labelled.withColumn("branch", F.sum("new").over(ordered))
-    totals = labelled.groupBy("host", "branch").agg(F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked"))
-    return labelled.select("host", "template", "branch").join(totals, ["host", "branch"]).drop("branch")
+    labelled = templates.where("labelled > 0").withColumn("share", F.col("blocked") / F.col("labelled"))
+    shares = labelled.groupBy("host", "share").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    starts = shares.groupBy("host").agg(_branch_starts(F.sort_array(F.collect_list(F.struct("share", "labelled", "blocked")))).alias("starts"))
+    branch = F.array_max(F.filter("starts", lambda start: start <= F.col("share"))).alias("branch")
+    placed = shares.join(starts, "host").select("host", "share", "labelled", "blocked", branch)
+    totals = placed.groupBy("host", "branch").agg(
+        F.sum("labelled").alias("branch_labelled"), F.sum("blocked").alias("branch_blocked"), F.collect_list("share").alias("shares"))
+    totals = totals.select("host", F.explode("shares").alias("share"), "branch_labelled", "branch_blocked")
+    return labelled.select("host", "template", "share").join(totals, ["host", "share"]).drop("share")
 
 
 def template_verdicts(counted: DataFrame) -> DataFrame:
@@ -131,7 +154,7 @@ def template_verdicts(counted: DataFrame) -> DataFrame:
     # Templates of all hosts that begin with the same segment have the same form.
     form = F.split_part("template", F.lit("/"), F.lit(2)).alias("form")
     forms = templates.groupBy(form).agg(*sums).select("form", (F.col("blocked") / (F.col("labelled") + 1)).alias("prior"))
-    judged = templates.select("host", "template", form).join(_merged(templates), ["host", "template"], "left").join(forms, "form")
+    judged = templates.select("host", "template", form).join(merge_branches(templates), ["host", "template"], "left").join(forms, "form")
     own = F.coalesce("branch_labelled", F.lit(0)), F.coalesce("branch_blocked", F.lit(0))
     purity = (own[1] + PRIOR_WEIGHT * F.col("prior")) / (own[0] + PRIOR_WEIGHT)
     judged = judged.select("host", "template", purity.alias("purity"), (purity >= REJECT_SHARE).alias("rejected"))

@@ -17,7 +17,7 @@ from autolot.llm.chat import conversation_digests, format_turns, parse, write_tu
 from autolot.llm.conflict_packing import assign, pack_documents
 from autolot.llm.html_text import extract_text, render
 from autolot.llm.token_matrices import Vocabulary, best_fit_decreasing, pack_token_matrices
-from autolot.llm.url_templates import UrlRule, judge_urls
+from autolot.llm.url_templates import MERGE_ERRORS, UrlRule, judge_urls, merge_branches
 from autolot.llm.warc import digest, read_archives, read_records, write_archives
 
 DOCUMENTS = "doc_id long, text string, source string, size long, cluster string"
@@ -256,3 +256,28 @@ def test_url_templates_differ_between_branches(spark):
     rows = judge_urls(spark.createDataFrame([(i, u, "x", "") for i, u in enumerate(urls)], PAGES), rules).collect()
     assert {r["template"] for r in rows} == {"/blog/*", "/docs/private/0", "/docs/public/0", "/go/in", "/tag/*", "/by/*/*"}
     assert {r["path"]: r["verdict"] for r in rows if r["path"].endswith("/20")} == {"/docs/private/20": "block", "/docs/public/20": "allow"}
+
+
+def test_small_steps_between_templates_dont_chain(spark):
+    rng = random.Random(7)
+    rows = [("steps", f"/{n}", 50, n) for n in range(8, 41)] + [("steps", "/none", 0, 0), ("two", "/a", 100, 1), ("two", "/b", 100, 2), ("two", "/c", 100, 99)]
+    rows += [("random", f"/{i}", (n := rng.randint(1, 60)), rng.randint(0, n)) for i in range(300)]
+    expected = {}
+    for host in {row[0] for row in rows}:
+        by_share, branches = defaultdict(list), []
+        for _, template, labelled, blocked in (row for row in rows if row[0] == host and row[2]):
+            by_share[blocked / labelled].append((template, labelled, blocked))
+        for share, group in sorted(by_share.items()):
+            n, k = sum(g[1] for g in group), sum(g[2] for g in group)
+            if branches:
+                pooled, error = branches[-1][2] / branches[-1][1], 0.0
+                for labelled, blocked in (branches[-1][1:], (n, k)):
+                    even = (blocked + 1) / (labelled + 2)
+                    error += even * (1 - even) / labelled
+            if not branches or share - pooled > MERGE_ERRORS * error**0.5:
+                branches.append([[], 0, 0])
+            branches[-1] = [branches[-1][0] + [g[0] for g in group], branches[-1][1] + n, branches[-1][2] + k]
+        expected |= {(host, template): (n, k) for names, n, k in branches for template in names}
+    found = merge_branches(spark.createDataFrame(rows, "host string, template string, labelled long, blocked long")).collect()
+    assert {(r["host"], r["template"]): (r["branch_labelled"], r["branch_blocked"]) for r in found} == expected and len(found) == len(expected)
+    assert expected["steps", "/8"] != expected["steps", "/40"] and expected["two", "/a"] == expected["two", "/b"] != expected["two", "/c"]
