@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from autolot.operators import snapshot
 from autolot.schemas import LISTING_SCHEMA
@@ -79,3 +80,25 @@ def test_change_counts_per_day(spark):
         "crawl_date string, id string, href string, price bigint, updated_at string")
     row = snapshot.change_counts(state, snaps, by=["crawl_date"]).first()
     assert (row["crawled"], row["created"], row["stored"]) == (3, 1, 3)
+
+
+def test_days_merged_together_equal_days_merged_in_turn_without_another_shuffle(spark, capsys):
+    state = state_of(spark, [("a", 1, "d0", None), ("a", 2, "d0", "d0"), ("b", 1, "d0", None), (None, 1, "d0", None)])
+    shown = {"d1": [("a", 5), ("n", 6), ("n", 7), (None, 1)], "d2": [("b", 5), ("m", 1)], "d3": [("n", 8), ("m", 2)]}
+    snaps = None
+    for day, rows in shown.items():
+        snap = snap_of(spark, rows, f"{day} 10:00").withColumn("crawl_date", F.lit(day))
+        snaps = snap if snaps is None else snaps.unionByName(snap)
+    rows = snapshot.with_seen_days(state, snaps).localCheckpoint()
+    want = {
+        "d1": [("a", 1, "d1", None), ("a", 2, "d1", "d0"), ("b", 1, "d0", "d1"), (None, 1, "d0", "d1"),
+               ("n", 6, "d1 10:00", None), ("n", 7, "d1 10:00", None)],
+        "d3": [("a", 1, "d1", "d2"), ("a", 2, "d1", "d0"), ("b", 1, "d2", "d1"), (None, 1, "d0", "d1"),
+               ("n", 6, "d3", "d2"), ("n", 7, "d3", "d2"), ("m", 1, "d3", None)],
+    }
+    for last, expected in want.items():
+        after = snapshot.state_after(rows, [d for d in shown if d <= last])
+        got = after.select("id", "price", "updated_at", "deleted_at").collect()
+        assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+        after.explain()
+    assert "Exchange" not in capsys.readouterr().out
