@@ -174,3 +174,12 @@ def test_candidate_has_lowest_mae_and_matches_the_formulas(spark, fitted, tiny):
     assert cand["r2"] == pytest.approx(1 - sse / sst, rel=1e-9)
     logged = spark.read.parquet(f"{run_root}/run_metrics").filter(F.col("run_id") == cand["run_id"]).count()
     assert logged == 7
+
+
+def test_tasks_hold_no_more_training_rows_as_the_table_grows(spark):
+    rows = spark.range(0, 40_000, 1, 1).withColumnRenamed("id", "n").selectExpr("cast(n as string) AS id", "n")
+    spread = training.spread_rows(rows, per_task=1000)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 40_000 and max(r["count"] for r in sizes) < 2000
+    assert spread.agg(F.sum("n")).first()[0] == sum(range(40_000))
+    assert training.spread_rows(rows, per_task=40_000) is rows
