@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from autolot import presets
 from autolot.plans import ingest, pages
-from autolot.schemas import DETAIL_COLUMNS, LISTING_COLUMNS
+from autolot.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA
 from tests.test_brute_force import as_bag, load, python_details
 
 
@@ -51,3 +52,14 @@ def test_spec_pairs_of_later_fetches(spark, tiny):
                 want[row["url"], row["fetched_at"].replace(tzinfo=None), label] = value
     got = {(r["url"], r["fetched_at"], r["label"]): r["value"] for r in pages.extract_spec_pairs_entities(spark, tiny).collect()}
     assert got == want and isinstance(next(iter(got))[1], datetime)
+
+
+def test_only_rows_without_details_are_joined(spark, monkeypatch):
+    listed = spark.range(400).select(*[
+        {"id": F.col("id").cast("string"), "brand": F.when(F.col("id") % 100 > 0, F.lit("Kaiyo"))}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LISTING_SCHEMA])
+    fetches = spark.createDataFrame([], "url string, fetched_at timestamp, http_status int, html string")
+    joined, enrich = [], ingest.snapshot.enrich_details
+    monkeypatch.setattr(ingest.snapshot, "enrich_details", lambda state, *more: joined.append(state.count()) or enrich(state, *more))
+    assert ingest.fill_details(listed, fetches).count() == 400
+    assert joined == [4]
