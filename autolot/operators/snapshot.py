@@ -35,6 +35,16 @@ def state_keys(old: DataFrame, key: str = "id") -> DataFrame:
     return old.filter(F.col(key).isNotNull()).select(key).distinct()
 
 
+def _spread_keys(old: DataFrame, key: str) -> DataFrame:
+    """The state's non-NULL keys, repeats included, over all shuffle partitions.
+
+    Keys alone are so short that adaptive execution would merge their partitions
+    until one task held millions of them; a given number of partitions is kept.
+    """
+    partitions = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return old.select(key).filter(F.col(key).isNotNull()).repartition(partitions, key)
+
+
 def _per_group(keys: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
     """Repeat the old keys once per ``by`` group of the snapshot.
 
@@ -128,8 +138,9 @@ def with_seen_days(state: DataFrame, snapshots: DataFrame, key: str = "id", day:
     """
     cards = snapshots.filter(F.col(key).isNotNull()).withColumn("_since", F.col(day).cast("string"))
     seen = cards.groupBy(key).agg(F.collect_set("_since").alias("_seen"))
-    stored = state.join(seen, key, "left").select(*state.columns, "_seen", F.lit(None).cast("string").alias("_since"))
-    first = seen.join(state_keys(state, key), key, "left_anti").withColumn("_since", F.array_min("_seen"))
+    # Only the ids seen are held in memory; a sort-merge join would sort the whole rows of the state.
+    stored = state.join(seen.hint("shuffle_hash"), key, "left").select(*state.columns, "_seen", F.lit(None).cast("string").alias("_since"))
+    first = seen.join(_spread_keys(state, key), key, "left_anti").withColumn("_since", F.array_min("_seen"))
     new = cards.join(first, [key, "_since"])
     return stored.unionByName(new.select(*_as_state(new, state.columns), "_seen", "_since"))
 

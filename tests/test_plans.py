@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from autolot.operators import clean, evaluate, prepare, snapshot
 from autolot.plans import cleaning, snapshots
 from autolot.sources import files
@@ -27,6 +29,13 @@ def test_day_snapshot_filter_and_pruning_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<crawl_date:date,id:string>" in plan
 
 
+def test_merge_neither_sorts_whole_rows_nor_gathers_keys_in_few_tasks(spark, tiny):
+    plan = plan_of(snapshots.merge_snapshot(spark, tiny))
+    joined = re.search(r"\(\d+\) (\w+)\nLeft keys \[1\]: [^\n]*\nRight keys \[1\]: [^\n]*\nJoin type: LeftOuter", plan)
+    assert joined and joined[1] == "ShuffledHashJoin"
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_core_jobs_stay_in_the_jvm(spark, tiny):
     state = files.read_state(spark, f"{tiny}/listing_state.parquet")
     snap = spark.read.parquet(f"{tiny}/crawl_snapshots.parquet").select("id", "href", "price", "updated_at")
