@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from autolot.operators import clean, evaluate, prepare, snapshot
 from autolot.plans import cleaning, snapshots
+from autolot.schemas import LISTING_SCHEMA
 from autolot.sources import files
 
 
@@ -29,8 +32,10 @@ def test_day_snapshot_filter_and_pruning_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<crawl_date:date,id:string>" in plan
 
 
-def test_merge_neither_sorts_whole_rows_nor_gathers_keys_in_few_tasks(spark, tiny):
-    plan = plan_of(snapshots.merge_snapshot(spark, tiny))
+def test_merge_neither_sorts_whole_rows_nor_gathers_keys_in_few_tasks(spark):
+    state = spark.range(20).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA])
+    cards = state.select("id", "href", "price", "updated_at")
+    plan = plan_of(snapshot.merge_snapshot(state, cards, "2024-03-15"))
     joined = re.search(r"\(\d+\) (\w+)\nLeft keys \[1\]: [^\n]*\nRight keys \[1\]: [^\n]*\nJoin type: LeftOuter", plan)
     assert joined and joined[1] == "ShuffledHashJoin"
     assert "REPARTITION_BY_NUM" in plan
