@@ -5,12 +5,16 @@ Snapshot rows here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from autolot.operators import extract
 from autolot.plans import ingest
 from autolot.plans.tables import table
 from autolot.sources.files import table_path
+from tests.test_extract import card, search_page
 from tests.test_streaming import SNAP, initial_state, snap_rows
 
 DAYS = {1: ["a", "n"], 2: ["a", "b"], 3: ["b", "m"]}
@@ -67,3 +71,23 @@ def test_page_ingest_takes_up_corrected_page_text(spark, tiny, tmp_path):
     got = ingest.ingest_pages(spark, prior, pages, details, used)
     want = ingest.ingest_pages(spark, prior, pages, details, str(tmp_path / "fresh"))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_page_ingest_merges_all_days_with_one_pass_over_the_state(spark, tmp_path):
+    initial_state(spark, str(tmp_path / "state"))
+    first, second = dt.date(2024, 3, 20), dt.date(2024, 3, 21)
+    pages = search_page(spark, [card("row1", code="a"), card("row1", code="n")], day=first).unionByName(
+        search_page(spark, [card("row1", code="b"), card("row1", code="m")], day=second))
+    details = spark.createDataFrame([], "url string, fetched_at timestamp, http_status int, html string")
+    got = ingest.ingest_pages(spark, str(tmp_path / "state"), pages, details, str(tmp_path / "out"))
+    assert {(r["id"], r["updated_at"], r["deleted_at"]) for r in got.where("id <> 'd'").collect()} == {
+        ("a", "2024-03-20", "2024-03-21"), ("b", "2024-03-21", "2024-03-20"), ("c", "2024-03-14", "2024-03-20"),
+        ("n", "2024-03-20", "2024-03-21"), ("m", "2024-03-21", None)}
+    assert len(list((tmp_path / "out" / "seen_days").iterdir())) == 1
+
+
+def test_details_fetched_after_a_links_time_do_not_count(spark):
+    links = spark.sql("SELECT 'a' AS id, 'h' AS href, timestamp'2024-03-21' AS until")
+    details = spark.sql("""SELECT 'h' AS url, timestamp'2024-03-20 23:59:59' AS fetched_at, 'kept' AS brand
+                           UNION ALL SELECT 'h', timestamp'2024-03-21', 'late'""")
+    assert extract.latest_detail_per_key(links, details, fields=["brand"], before="until").collect() == [("a", "kept")]
